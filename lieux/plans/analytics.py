@@ -9,7 +9,7 @@ from lieux.operators import gaps as gap_ops
 from lieux.operators import osm, profile, spatial
 from lieux.operators.catalog import latest_by_key
 from lieux.plans.catalog import snapshot
-from lieux.plans.features import features
+from lieux.plans.features import feature_table, features
 from lieux.plans.gaps import opportunities
 from lieux.plans.sources import osm_pois
 from lieux.sources.tables import read_table
@@ -19,11 +19,11 @@ SCORE_COLUMNS = ["completeness_score", "richness_score", "context_score", "fresh
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.column_profile(features(spark, folder))
+    return profile.column_profile(feature_table(spark, folder))
 
 
 def describe_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.describe_numeric(features(spark, folder), SCORE_COLUMNS,
+    return profile.describe_numeric(feature_table(spark, folder), SCORE_COLUMNS,
                                     positive={"description_length_pos": "description_length"})
 
 
@@ -34,7 +34,7 @@ def approx_score_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_
     not grow with the number of rows held in memory.
     """
     probs = [0.5, 0.9, 0.99]
-    q = features(spark, folder).select(F.lit("quality_score").alias("metric"),
+    q = feature_table(spark, folder).select(F.lit("quality_score").alias("metric"),
                                        F.col("quality_score").cast("double").alias("v"))
     usage = read_table(spark, folder, "api_usage").select("request_id", "response_time_ms").dropDuplicates(["request_id"])
     lat = usage.select(F.lit("response_time_ms").alias("metric"), F.col("response_time_ms").cast("double").alias("v"))
@@ -45,25 +45,25 @@ def approx_score_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_
 
 
 def type_shares(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.value_shares(features(spark, folder), "type", 10)
+    return profile.value_shares(feature_table(spark, folder), "type", 10)
 
 
 def quality_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.quality_distribution(features(spark, folder))
+    return profile.quality_distribution(feature_table(spark, folder))
 
 
 def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    f = features(spark, folder)
+    f = feature_table(spark, folder)
     return profile.histogram(f, "quality_score", 20).unionByName(profile.histogram(f, "description_length", 50))
 
 
 def spatial_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.spatial_profile(features(spark, folder))
+    return profile.spatial_profile(feature_table(spark, folder))
 
 
 def national_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """One row: totals, mean quality, band counts, top types and densest cells."""
-    f = features(spark, folder)
+    f = feature_table(spark, folder)
     bands = profile.quality_distribution(f)
     band_counts = {b: bands.where(F.col("band") == b).select("count").scalar()
                    for b in ("excellent", "good", "medium", "low")}
@@ -79,7 +79,7 @@ def national_benchmark(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_correlations(spark: SparkSession, folder: str) -> DataFrame:
-    f = features(spark, folder)
+    f = feature_table(spark, folder)
     numeric = [c for c, t in f.dtypes if t in ("int", "bigint", "double") and c != "quality_score"]
     return profile.label_correlations(f, "quality_score", numeric)
 
@@ -94,7 +94,7 @@ def zone_radius_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def analyze_zones(spark: SparkSession, folder: str) -> DataFrame:
-    return spatial.analyze_zones(_circles(spark, folder), features(spark, folder), opportunities(spark, folder))
+    return spatial.analyze_zones(_circles(spark, folder), feature_table(spark, folder), opportunities(spark, folder))
 
 
 def radius_density(spark: SparkSession, folder: str) -> DataFrame:

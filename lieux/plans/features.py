@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,16 +25,29 @@ def features(spark: SparkSession, folder: str, keep_order_columns: bool = False)
                                   keep_order_columns=keep_order_columns)
 
 
-def poi_feature_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the feature table, write it as Parquet and return the written table.
+# Feature tables written by this application, keyed by (application id, source folder).
+_WRITTEN: dict[tuple[str, str], str] = {}
+
+
+def feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The written feature table, built once per application and source folder.
 
-    Overwriting the same folder makes a rerun after a stop produce the same table.
+    Many jobs read the features; they share one Parquet copy instead of each
+    re-parsing the catalog, and lineage stops at the written table.
     """
+    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
     out = job_dir(spark, "poi_features", folder)
-    write_table(features(spark, folder), out)
+    if key not in _WRITTEN:
+        write_table(features(spark, folder), out)
+        _WRITTEN[key] = out
     return spark.read.parquet(out)
 
 
+def poi_feature_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the feature table and write it as Parquet; a rerun in a new application rewrites it."""
+    return feature_table(spark, folder)
+
+
 def poi_name(spark: SparkSession, folder: str) -> DataFrame:
     return _fields(spark, folder).select("page", "pos", "name")
 

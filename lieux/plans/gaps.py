@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lieux.operators import gaps
-from lieux.plans.features import features
+from lieux.plans.features import feature_table, features
 from lieux.session import job_dir
 
 
 def opportunities(spark: SparkSession, folder: str) -> DataFrame:
     """Scored opportunities as a lazy plan (no export)."""
-    return gaps.market_gaps(features(spark, folder))
+    return gaps.market_gaps(feature_table(spark, folder))
 
 
 def market_gap_opportunities(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,4 +31,4 @@ def list_opportunities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    return gaps.zone_sizes(features(spark, folder))
+    return gaps.zone_sizes(feature_table(spark, folder))
