@@ -6,6 +6,8 @@ from the data and a missing optional column reads as a typed null.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -117,11 +119,20 @@ def read_table(spark: SparkSession, folder: str, name: str, optional: bool = Fal
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table folder as a file stream with the table's declared schema."""
+    """Read a table as a file stream with the table's declared schema.
+
+    A table stored as a folder of part files is streamed from that folder; a
+    table stored as one file is streamed from its parent folder, filtered to
+    that file name.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    local = "://" not in path or path.startswith("file:")
+    if local and not os.path.isdir(path.removeprefix("file:")):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(path)
 
 
 def with_columns_as_null(df: DataFrame, schema: T.StructType) -> DataFrame:
