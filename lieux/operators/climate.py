@@ -51,3 +51,19 @@ def climate_extremes(climate: DataFrame) -> DataFrame:
     ))).where(F.col("value").isNotNull())
     w = Window.partitionBy("year", "measure").orderBy((F.col("value") * F.col("dir")).asc(), F.col("region").asc())
     return long.withColumn("_r", F.row_number().over(w)).where("_r = 1").select("year", "measure", "region", "value")
+
+
+# Reference SQL (DuckDB) for the yearly climate per region.
+CLIMATE_SQL = r"""
+SELECT region, CAST(year(time) AS INTEGER) AS year,
+  round(avg((temperature_2m_max + temperature_2m_min) / 2), 1) AS temp_mean,
+  round(avg(CASE WHEN dayofyear(time) BETWEEN 152 AND 243 THEN temperature_2m_max END), 1) AS summer_max,
+  round(avg(CASE WHEN dayofyear(time) <= 90 OR dayofyear(time) >= 336 THEN temperature_2m_min END), 1) AS winter_min,
+  round(sum(CASE WHEN dayofyear(time) <= 90 OR dayofyear(time) >= 336 THEN precipitation_sum END), 1) AS winter_rain,
+  round(sum(precipitation_sum), 1) AS annual_rain,
+  CAST(floor(sum(sunshine_duration) / 3600) AS BIGINT) AS sunshine_hours,
+  CASE WHEN avg(temperature_2m_max) > 14 AND sum(precipitation_sum) < 700 THEN 'mediterranean'
+       WHEN sum(precipitation_sum) > 1000 AND avg(temperature_2m_max) < 13 THEN 'oceanic'
+       WHEN avg(temperature_2m_max) < 11 THEN 'mountain' ELSE 'continental' END AS climate_class
+FROM weather_daily GROUP BY region, year(time)
+"""

@@ -62,3 +62,36 @@ def top_communes(communes: DataFrame, k: int = 10) -> DataFrame:
 
 
 __all__ = ["clean_communes", "clean_salary_rows", "name_salaries", "top_communes"]
+
+
+# Reference SQL (DuckDB, tables as views) for the cleaned commune table.
+COMMUNES_CLEAN_SQL = r"""
+SELECT code_insee, nom_de_la_commune AS nom_commune, code_region, nom_de_la_region AS nom_region, code_departement,
+       population, area, year,
+       CASE WHEN area <> 0 AND population IS NOT NULL THEN round(population / area, 2) END AS density
+FROM (
+  SELECT *,
+    CASE WHEN regexp_full_match(trim(population_municipale), '[+-]?[0-9]+')
+         THEN TRY_CAST(trim(population_municipale) AS BIGINT) END AS population,
+    CASE WHEN regexp_full_match(trim(superficie), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+         THEN TRY_CAST(trim(superficie) AS DOUBLE) END AS area,
+    CASE WHEN regexp_full_match(trim(annee_recensement), '[+-]?[0-9]+')
+         THEN TRY_CAST(trim(annee_recensement) AS INTEGER) END AS year
+  FROM commune_census)
+"""
+
+# Reference SQL for the most populous communes per region and overall.
+TOP_COMMUNES_SQL = r"""
+WITH c AS (SELECT code_insee, nom_de_la_commune AS nom_commune, nom_de_la_region AS nom_region,
+                  TRY_CAST(trim(population_municipale) AS BIGINT) AS population
+           FROM commune_census WHERE regexp_full_match(trim(population_municipale), '[+-]?[0-9]+'))
+SELECT * FROM (
+  SELECT nom_region AS region, CAST(row_number() OVER (PARTITION BY nom_region ORDER BY population DESC, code_insee) AS INTEGER) AS rank,
+         code_insee, nom_commune, population FROM c)
+WHERE rank <= 10
+UNION ALL
+SELECT * FROM (
+  SELECT '*' AS region, CAST(row_number() OVER (ORDER BY population DESC, code_insee) AS INTEGER) AS rank,
+         code_insee, nom_commune, population FROM c)
+WHERE rank <= 10
+"""

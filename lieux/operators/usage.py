@@ -123,3 +123,40 @@ def approx_daily_distinct(rows: DataFrame, ts: str, col: str, source: str, lg_k:
     return rows.groupBy(utc_date(F.col(ts)).alias("day")).agg(
         F.hll_sketch_estimate(sketch).alias("estimate")).select(
         F.lit(source).alias("source"), "day", "estimate")
+
+
+# Reference SQL (DuckDB) for error counts per normalised message.
+ERROR_MESSAGE_COUNTS_SQL = r"""
+SELECT lower(trim(error_message)) AS message, status_code, count(*) AS count
+FROM (SELECT DISTINCT * FROM api_usage) WHERE status_code >= 400 GROUP BY ALL
+"""
+
+# Reference SQL for daily per-partner, per-endpoint usage.
+DAILY_USAGE_SQL = r"""
+SELECT partner_id, endpoint, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS requests,
+       count(*) FILTER (WHERE status_code >= 400) AS errors,
+       count(*) FILTER (WHERE status_code >= 400) / count(*) AS error_rate,
+       avg(response_time_ms) AS mean_latency_ms
+FROM (SELECT DISTINCT * FROM api_usage) GROUP BY ALL
+"""
+
+# Reference SQL for the entitlement audit of each request.
+ENTITLEMENT_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM api_usage),
+p AS (SELECT id, lower(tier) AS tier, lower(status) AS status, allowed_territories, trial_ends_at,
+             subscription_ends_at FROM partners),
+j AS (SELECT r.request_id, r.partner_id, r.ts, r.endpoint, r.territory_slug, p.* FROM r LEFT JOIN p ON r.partner_id = p.id),
+c AS (SELECT request_id, partner_id,
+  CASE WHEN id IS NULL THEN 'unknown_partner'
+       WHEN status = 'suspended' THEN 'suspended'
+       WHEN NOT (coalesce(trial_ends_at > ts, false) OR coalesce(subscription_ends_at > ts, false)) THEN 'expired'
+       WHEN NOT (tier = 'enterprise'
+                 OR (tier = 'free' AND endpoint IN ('/pois', '/health'))
+                 OR (tier = 'basic' AND endpoint IN ('/pois', '/health', '/score-poi', '/weather'))
+                 OR (tier = 'premium' AND endpoint IN ('/pois', '/health', '/score-poi', '/weather',
+                                                       '/analyze-zone', '/opportunities', '/chat'))) THEN 'tier'
+       WHEN NOT (allowed_territories IS NULL OR len(allowed_territories) = 0
+                 OR coalesce(list_contains(allowed_territories, territory_slug), false)) THEN 'territory'
+  END AS reason FROM j)
+SELECT request_id, partner_id, reason IS NULL AS allowed, reason FROM c
+"""
