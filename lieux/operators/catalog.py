@@ -222,3 +222,63 @@ def catalog_page_order(raw: DataFrame, limit: int = 50_000) -> DataFrame:
     first = raw.orderBy("page", "pos").limit(limit)
     w = Window.orderBy("page", "pos")
     return first.select(F.row_number().over(w).cast("long").alias("seq"), "uuid")
+
+
+def resolve_tenants(requests: DataFrame, territories: DataFrame, key: str = "territory_slug") -> DataFrame:
+    """Attach the active territory (its tenant and widget scope) named by slug or by id to each request.
+
+    Slug matches win over id matches; unresolved requests keep null territory columns.
+    """
+    from lieux.operators.dimensions import broadcast_if_small
+    active = territories.where(F.col("active")).select("id", "slug", F.trim("name").alias("territory_name"))
+    dim, _ = broadcast_if_small(active)
+    by_slug = dim.select(F.col("slug").alias("_ref"), F.col("id").alias("_sid"), F.col("territory_name").alias("_sname"))
+    by_id = dim.select(F.col("id").alias("_ref"), F.col("id").alias("_iid"), F.col("territory_name").alias("_iname"))
+    out = (requests.join(by_slug, requests[key] == by_slug["_ref"], "left").drop("_ref")
+           .join(by_id, requests[key] == by_id["_ref"], "left").drop("_ref"))
+    return out.withColumns({
+        "territory_id": F.coalesce("_sid", "_iid"), "territory_name": F.coalesce("_sname", "_iname"),
+        "matched_by": F.when(F.col("_sid").isNotNull(), "slug").when(F.col("_iid").isNotNull(), "id"),
+    }).withColumn("resolved", F.col("territory_id").isNotNull()).drop("_sid", "_iid", "_sname", "_iname")
+
+
+def map_source_fields(raw: DataFrame, mapping: dict[str, Column], required: list[str],
+                      min_quality: float = 0.5) -> DataFrame:
+    """Rename an external source's fields by ``mapping`` and gate rows.
+
+    quality = share of mapped fields present; a row passes when every required
+    field is present and quality reaches ``min_quality``.
+    """
+    df = raw.select(*[c.alias(name) for name, c in mapping.items()])
+    present = [F.col(n).isNotNull().cast("int") for n in mapping]
+    quality = sum(present) / F.lit(float(len(mapping)))
+    ok = F.lit(True)
+    for r in required:
+        ok = ok & F.col(r).isNotNull()
+    return df.withColumn("quality", quality).withColumn("passed", ok & (F.col("quality") >= min_quality))
+
+
+def flag_event_dates(rows: DataFrame, as_of: str, date_cols: tuple[str, ...] = ("start_date", "date_debut", "date"),
+                     past_days: int = 7, ahead_days: int = 365) -> DataFrame:
+    """Flag rows whose event date (first present of ``date_cols``) lies over a week past or a year ahead.
+
+    Unparseable or absent dates are not flagged.
+    """
+    from lieux.functions.timeparse import parse_utc
+    present = [F.col(c).cast("string") for c in date_cols if c in rows.columns]
+    when = parse_utc(F.coalesce(*present)) if present else F.lit(None).cast("timestamp")
+    now = F.lit(as_of).cast("timestamp")
+    flag = (F.when(when < now - F.expr(f"INTERVAL {past_days} DAYS"), "past")
+            .when(when > now + F.expr(f"INTERVAL {ahead_days} DAYS"), "far_future"))
+    return rows.withColumns({"event_time": when, "date_flag": flag})
+
+
+def result_set_profile(results: DataFrame, natures: DataFrame, as_of: str) -> DataFrame:
+    """Per request: whether results include places or events, their natures in result order and date flags."""
+    rows = flag_event_dates(results.join(natures, results["poi_id"] == natures["external_id"], "left"), as_of)
+    return rows.groupBy("session_id", "turn", "route").agg(
+        F.count(F.lit(1)).alias("results"),
+        F.coalesce(F.bool_or(F.col("nature") == "physical_location"), F.lit(False)).alias("has_places"),
+        F.coalesce(F.bool_or(F.col("nature") == "event"), F.lit(False)).alias("has_events"),
+        F.transform(F.sort_array(F.collect_list(F.struct("poi_id", "nature"))), lambda s: s["nature"]).alias("natures"),
+        F.count("date_flag").alias("date_warnings"))

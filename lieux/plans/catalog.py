@@ -142,3 +142,34 @@ def type_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     types = J.get(J.parse("type"), "$", "array<string>")
     return (raw.select(F.explode(types).alias("type")).where(F.col("type").isNotNull())
             .groupBy("type").agg(F.count(F.lit(1)).alias("count")))
+
+
+def resolve_tenants(spark: SparkSession, folder: str) -> DataFrame:
+    requests = read_table(spark, folder, "api_usage").dropDuplicates(["request_id"]).select(
+        "request_id", "partner_id", "territory_slug")
+    return catalog.resolve_tenants(requests, read_table(spark, folder, "territories"))
+
+
+def map_source_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Map-extract elements renamed to catalog fields, gated on name, point and quality."""
+    elements = read_table(spark, folder, "osm_elements")
+
+    def tag(k: str):
+        return F.try_element_at(F.col("tags"), F.lit(k))
+    mapping = {
+        "external_id": F.concat(F.lit("osm_"), F.col("type"), F.lit("_"), F.col("id").cast("string")),
+        "name": F.when(F.length(tag("name")) > 0, tag("name")),
+        "latitude": F.coalesce(F.col("lat"), F.col("center.lat")),
+        "longitude": F.coalesce(F.col("lon"), F.col("center.lon")),
+        "city": F.coalesce(tag("addr:city"), tag("is_in:city")),
+        "website": F.coalesce(tag("website"), tag("contact:website"), tag("url")),
+        "phone": F.coalesce(tag("phone"), tag("contact:phone")),
+        "email": tag("email"),
+    }
+    return catalog.map_source_fields(elements, mapping, ["name", "latitude", "longitude"], 0.5)
+
+
+def result_set_profile(spark: SparkSession, folder: str) -> DataFrame:
+    from lieux.plans.chat import retrieve_for_intents
+    natures = classify_poi_nature(spark, folder)
+    return catalog.result_set_profile(retrieve_for_intents(spark, folder), natures, DEFAULT_AS_OF)

@@ -56,3 +56,26 @@ def weather_activity_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     acts = read_table(spark, folder, "planned_activities")
     return weather.activity_conflicts(acts, weather_risks(spark, folder)).select(
         "activity_id", "risk", "severity", "first_hour", "impact", "suggestion")
+
+
+def conflict_alternatives(spark: SparkSession, folder: str) -> DataFrame:
+    acts = read_table(spark, folder, "planned_activities")
+    return weather.conflict_alternatives(weather.activity_conflicts(acts, weather_risks(spark, folder)))
+
+
+ADVICE_AS_OF = ("2024-07-15", 9)
+
+
+def weather_advice(spark: SparkSession, folder: str, as_of: tuple[str, int] = ADVICE_AS_OF) -> DataFrame:
+    """Advice for every planning user at the hour ``as_of`` (date, hour) of their activity locations."""
+    day, hour = F.lit(as_of[0]).cast("date"), F.lit(as_of[1])
+    acts = read_table(spark, folder, "planned_activities")
+    users = acts.groupBy("user_id", "location_id").agg(
+        F.bool_or(F.col("activity_type") == "nature").alias("likes_nature"))
+    hourly = _hourly(spark, folder)
+    now = hourly.where((F.col("date") == day) & (F.col("hour") == hour))
+    conditions = weather.classify_conditions(now).join(now.select("location_id", "precipitation"), "location_id")
+    start = weather.hour_stamp(day, hour)
+    ahead = weather.short_term_outlook(hourly.where(F.col("date").between(day, F.date_add(day, 1))))
+    outlook = ahead.where(F.col("start") == start)
+    return weather.weather_advice(users, conditions, outlook)
