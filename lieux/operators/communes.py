@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lieux.operators.dimensions import broadcast_if_small
 from lieux.operators.quality import clean_salary_rows
+from lieux.operators.spatial import nearest_points
 
 INTEGER_TEXT = r"^[+-]?\d+$"
 DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
@@ -61,7 +62,30 @@ def top_communes(communes: DataFrame, k: int = 10) -> DataFrame:
     return per_region.unionByName(overall)
 
 
-__all__ = ["clean_communes", "clean_salary_rows", "name_salaries", "top_communes"]
+def latest_salary(salaries: DataFrame) -> DataFrame:
+    """The most recent cleaned salary of each commune (``code_insee, salary, salary_year``)."""
+    latest = salaries.groupBy("code_insee").agg(F.max_by(F.struct("salary", "year"), "year").alias("_s"))
+    return latest.select("code_insee", F.col("_s")["salary"].alias("salary"), F.col("_s")["year"].alias("salary_year"))
+
+
+def nearest_commune(pois: DataFrame, communes: DataFrame, salaries: DataFrame, key: str = "external_id") -> DataFrame:
+    """Each located POI with its nearest commune, that commune's population and latest salary.
+
+    ``communes`` is the cleaned census with commune ``latitude``/``longitude``;
+    the nearest commune is exact (see ``nearest_points``). Communes without a
+    salary row keep a null salary; POIs without coordinates are not returned.
+    """
+    near = nearest_points(pois.select(key, "latitude", "longitude"),
+                          communes.select("code_insee", "latitude", "longitude"), key, "code_insee")
+    dim = communes.select("code_insee", "nom_commune", "population").join(latest_salary(salaries), "code_insee", "left")
+    dim, _ = broadcast_if_small(dim)
+    return near.join(dim, "code_insee", "left").select(
+        key, "code_insee", "nom_commune", F.round("distance_km", 3).alias("distance_km"), "population",
+        "salary", "salary_year")
+
+
+__all__ = ["clean_communes", "clean_salary_rows", "latest_salary", "name_salaries", "nearest_commune",
+           "top_communes"]
 
 
 # Reference SQL (DuckDB, tables as views) for the cleaned commune table.

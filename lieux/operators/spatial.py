@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lieux.functions.geo import EARTH_RADIUS_KM, haversine_km
+from lieux.operators.dimensions import broadcast_if_small
 
 KM_PER_DEG_LAT = math.pi * EARTH_RADIUS_KM / 180.0
 # Comparisons within this many km of a radius are always settled point by point.
@@ -186,3 +187,65 @@ def filter_pois(pois: DataFrame, categories: list[str] | None = None, tags: list
         d = haversine_km(F.lit(centre[0]), F.lit(centre[1]), F.col("latitude"), F.col("longitude"))
         rows = rows.where(d <= radius_km)
     return rows
+
+
+def _mean_spacing_km(points: DataFrame) -> float:
+    """Side of the square each point would own if spread evenly over the points' bounding box."""
+    row = points.agg(F.count(F.lit(1)).alias("n"), F.min("_plat").alias("s"), F.max("_plat").alias("n_"),
+                     F.min("_plon").alias("w"), F.max("_plon").alias("e")).first()
+    if not row["n"]:
+        return 1.0
+    mid = math.radians((row["s"] + row["n_"]) / 2)
+    area = max((row["n_"] - row["s"]) * KM_PER_DEG_LAT, 1.0) * max((row["e"] - row["w"]) * KM_PER_DEG_LAT
+                                                                   * math.cos(mid), 1.0)
+    return max(math.sqrt(area / row["n"]), 0.1)
+
+
+def nearest_points(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                   lat: str = "latitude", lon: str = "longitude", start_km: float | None = None,
+                   growth: float = 4.0, min_cell_deg: float = 0.1) -> DataFrame:
+    """For each located ``left`` row, the nearest located ``right`` row by great-circle distance.
+
+    Exact, without comparing all pairs: every left point first searches a
+    circle of ``start_km`` (by default twice the mean spacing of the right
+    points over their bounding box, from one aggregate row) with the radius join; a point that finds any right
+    point in its circle has its nearest one (anything outside is farther than
+    the radius). Points that find none search again in a circle ``growth``
+    times wider, on a grid coarsened to the radius, until the circle covers
+    the globe. Each round's results and the points still open are
+    checkpointed to the shared checkpoint folder, so a round is computed once
+    and later rounds start from short lineage. Ties go to the smaller right
+    key. Returns ``left_key, right_key, distance_km``.
+    """
+    max_km = math.pi * EARTH_RADIUS_KM
+    open_pts = left.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
+        F.col(left_key).alias("_lk"), F.col(lat).alias("_qlat"), F.col(lon).alias("_qlon"))
+    cands = right.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
+        F.col(right_key).alias("_rk"), F.col(lat).alias("_plat"), F.col(lon).alias("_plon"))
+    if start_km is None:
+        start_km = _mean_spacing_km(cands) * 2
+    cands, _ = broadcast_if_small(cands)
+    found = []
+    radius = start_km
+    while True:
+        last = radius >= max_km
+        cell = max(min_cell_deg, min(radius / KM_PER_DEG_LAT, 90.0))
+        zones = open_pts.withColumn("_r", F.lit(min(radius, max_km)))
+        pairs = radius_join(zones, cands, zone_key="_lk", point_key="_rk", zlat="_qlat", zlon="_qlon",
+                            radius="_r", plat="_plat", plon="_plon", cell_deg=cell)
+        best = pairs.groupBy("_lk").agg(F.min_by(F.struct("distance_km", "_rk"),
+                                                 F.struct("distance_km", "_rk")).alias("_b"))
+        best = best.select("_lk", F.col("_b")["_rk"].alias("_rk"), F.col("_b")["distance_km"].alias("distance_km"))
+        if last:
+            found.append(best)
+            break
+        best = best.checkpoint()
+        found.append(best)
+        open_pts = open_pts.join(best.select("_lk"), "_lk", "left_anti").checkpoint()
+        if open_pts.isEmpty():
+            break
+        radius *= growth
+    out = found[0]
+    for more in found[1:]:
+        out = out.unionByName(more)
+    return out.select(F.col("_lk").alias(left_key), F.col("_rk").alias(right_key), "distance_km")
