@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lieux.functions import jsonfields as J
-from lieux.operators.dimensions import box_join, broadcast_if_small
+from lieux.operators.dimensions import box_join
 from lieux.operators.extract import extract_fields, first_locality_of
 
 SNAPSHOT_COLUMNS = ["external_id", "name", "description", "type", "latitude", "longitude",
@@ -117,15 +117,16 @@ def _grams(text: Column, n: int) -> Column:
 
 
 def contains_top_k(needles: DataFrame, docs: DataFrame, group: str, key: str, fields: list[str], k: int,
-                   gram: int = 3) -> DataFrame:
+                   gram: int = 3, sample_fraction: float = 0.05) -> DataFrame:
     """``(group, needle, key)``: the first ``k`` docs by ``key`` of the needle's group with a field containing it.
 
     Case is ignored; ``needle`` is lower-cased in the output. Rather than
     pairing every needle with every doc of its group, docs are indexed by the
     ``gram``-character substrings that some needle uses: a doc holding a
     needle holds all of its grams, so each distinct needle is joined only to
-    the docs holding its rarest gram (a needle with an absent gram has no
-    match), and the exact containment test runs on those candidates. Needles
+    the docs holding one of its grams, the rarest in a ``sample_fraction``
+    sample of the docs, and the exact containment test runs on those
+    candidates. Needles
     shorter than ``gram`` (a bounded set per group) and the empty needle, which
     every non-null field contains, are tested against the docs of their group.
     The per-needle limit is a ranking window that Spark applies before the
@@ -135,16 +136,18 @@ def contains_top_k(needles: DataFrame, docs: DataFrame, group: str, key: str, fi
     d = docs.select(group, key, *[F.lower(F.col(f)).alias(f"_f{i}") for i, f in enumerate(fields)])
     hit = reduce(lambda a, b: a | b, [F.coalesce(F.contains(F.col(f"_f{i}"), F.col("needle")), F.lit(False))
                                       for i in range(len(fields))])
-    long_n = low.where(F.length("needle") >= gram).withColumn("_grams", _grams(F.col("needle"), gram))
-    ng = long_n.select(group, "needle", F.size("_grams").alias("_ng"), F.explode("_grams").alias("_g"))
-    needed, _ = broadcast_if_small(ng.select(group, "_g").distinct())
+    long_n = low.where(F.length("needle") >= gram)
+    ng = long_n.select(group, "needle", F.explode(_grams(F.col("needle"), gram)).alias("_g"))
     text = F.concat_ws("\u0001", *[F.col(f"_f{i}") for i in range(len(fields))])
-    dg = d.select(group, key, F.explode(_grams(text, gram)).alias("_g")).join(needed, [group, "_g"], "left_semi")
-    freq = dg.groupBy(group, "_g").agg(F.count(F.lit(1)).alias("_df"))
-    rare = (ng.join(freq, [group, "_g"], "inner").groupBy(group, "needle")
-            .agg(F.min_by("_g", F.struct("_df", "_g")).alias("_g"), F.count(F.lit(1)).alias("_present"),
-                 F.first("_ng").alias("_ng"))
-            .where(F.col("_present") == F.col("_ng")).select(group, "needle", "_g"))
+    # Gram frequencies from a sample of docs only steer which gram a needle is joined on (an unseen
+    # gram counts as rarest); every candidate still passes the exact test, so results stay exact.
+    sample_needed = ng.select(group, "_g").distinct()
+    freq = (d.sample(fraction=sample_fraction, seed=17).select(group, F.explode(_grams(text, gram)).alias("_g"))
+            .join(sample_needed, [group, "_g"], "left_semi").groupBy(group, "_g").agg(F.count(F.lit(1)).alias("_df")))
+    rare = (ng.join(freq, [group, "_g"], "left").groupBy(group, "needle")
+            .agg(F.min_by("_g", F.struct(F.coalesce("_df", F.lit(0)), "_g")).alias("_g")))
+    chosen = rare.select(group, "_g").distinct()
+    dg = d.select(group, key, F.explode(_grams(text, gram)).alias("_g")).join(chosen, [group, "_g"], "left_semi")
     long_hits = rare.join(dg, [group, "_g"]).select(group, "needle", key).join(d, [group, key]).where(hit)
     short_hits = low.where(F.length("needle") < gram).join(d, group).where(hit)
     hits = long_hits.select(group, "needle", key).unionByName(short_hits.select(group, "needle", key))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +15,31 @@ from lieux.session import job_dir
 from lieux.sources.tables import read_table, write_table
 
 
-def snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def build_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Lazy canonical snapshot: the catalog merged into an empty target (with ``city``)."""
     raw = read_table(spark, folder, "raw_pois")
     return catalog.upsert_pois(None, catalog.catalog_rows(raw), read_table(spark, folder, "territories"))
 
 
+# Snapshot tables written by this application, keyed by (application id, source folder).
+_WRITTEN: dict[tuple[str, str], str] = {}
+
+
+def snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The canonical snapshot as a written table, built once per application and source folder.
+
+    Many jobs start from the snapshot (several times within one plan); they
+    share one Parquet copy instead of each re-parsing the catalog, and
+    lineage stops at the written table.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
+    out = job_dir(spark, "poi_snapshot_view", folder)
+    if key not in _WRITTEN:
+        write_table(build_snapshot(spark, folder), out)
+        _WRITTEN[key] = out
+    return spark.read.parquet(out)
+
+
 def poi_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the catalog into the newest snapshot and write the result as a new snapshot version."""
     base = job_dir(spark, "poi_snapshot", folder)
