@@ -104,3 +104,19 @@ def test_unnest_weather_against_python(spark):
     assert (d2.temperature_2m_min, d2.temperature_2m_max, d2.precipitation_sum, d2.weather_code) == (10.0, None, 0.0, 61)
     by_hour = readers.unnest_weather(df).where((F.col("location_id") == 1) & (F.col("day") == 1))
     assert by_hour.where(F.col("date") != F.lit("2024-06-02").cast("date")).count() == 0
+
+
+def test_intent_slots_from_config_documents(spark, tmp_path):
+    from lieux.operators.chat import intent_slots
+    doc = {"intents": {"restaurant_search": {"description": "x", "slots_obligatoires": ["cuisine", "time"],
+                                             "slots_optionnels": ["terrasse"]},
+                       "hiking": {"slots_obligatoires": ["time"]},
+                       "faq": {},
+                       "comment": "a note kept as text"}}
+    (tmp_path / "intents.json").write_text(json.dumps(doc))
+    configs = spark.read.text(str(tmp_path), wholetext=True)
+    got = sorted((r.intent, r.position if r.position is not None else -1, r.slot or "", r.required)
+                 for r in intent_slots(configs).collect())
+    assert got == [("faq", -1, "", None), ("general_chat", -1, "", None), ("hiking", 0, "time", True),
+                   ("restaurant_search", 0, "cuisine", True), ("restaurant_search", 1, "time", True),
+                   ("restaurant_search", 2, "terrasse", False)]
