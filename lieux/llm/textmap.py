@@ -33,17 +33,18 @@ NON_SPACE[1] = 32
 
 
 def map_text(df: DataFrame, text_col: str, keep: list[str], fields: list[T.StructField],
-             fn: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+             fn: Callable[[pa.Array], list[pa.Array]], slice_bytes: int | None = None) -> DataFrame:
     """Columns ``keep`` of every row plus the columns that ``fn`` derives from its batch of texts.
 
-    Rows stay where they are: no shuffle, and one Arrow batch at a time in memory.
+    Rows stay where they are: no shuffle, and one Arrow batch at a time in memory. With
+    ``slice_bytes``, ``fn`` gets a batch in slices of about that much text.
     """
     names = [f.name for f in fields]
     order = list(dict.fromkeys([*keep, text_col]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for batch in sliced(whole, order.index(text_col), slice_bytes):
                 made = fn(batch.column(order.index(text_col)))
                 yield pa.RecordBatch.from_arrays([*(batch.column(order.index(k)) for k in keep), *made],
                                                  names=[*keep, *names])
@@ -52,6 +53,19 @@ def map_text(df: DataFrame, text_col: str, keep: list[str], fields: list[T.Struc
     return df.select(*order).mapInArrow(run, schema)
 
 
+def sliced(batch: pa.RecordBatch, column: int, max_bytes: int | None) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of ``batch``, with about ``max_bytes`` of text in ``column`` at a time."""
+    if not max_bytes or not batch.num_rows:
+        yield from [batch] if batch.num_rows else []
+        return
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < batch.num_rows:
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + max_bytes, "right")))
+        yield batch.slice(at, to - at)
+        at = to
+
+
 def fresh_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}
