@@ -202,21 +202,11 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     best = stars.groupBy("a").agg(F.max_by("b", "estimate").alias("b"))
     links = confirmed(best, docs, id_col, text_col, n_words, percent).checkpoint()
     labels = connected_components(links)
-    # Other centres join most of what one centre left apart.
-    apart = stars.select("a", "b")
-    for side in "ab":
-        apart = (apart.join(labels.toDF(side, f"component_{side}"), side, "left")
-                 .withColumn(f"component_{side}", F.coalesce(f"component_{side}", side)))
-    apart = apart.where("component_a <> component_b").select("a", "b").checkpoint()
-    if not apart.isEmpty():
-        links = links.union(confirmed(apart, docs, id_col, text_col, n_words, percent)).checkpoint()
-        labels = connected_components(links)
     # What looks alike is one cluster; inside it, components that are still apart meet in blocks.
     clusters = connected_components(stars)
-    links = links.union(links_between_blocks(
+    between = links_between_blocks(
         clusters.select(F.col("node").alias("id"), F.col("component").alias("cluster")).join(labels.toDF("id", "found"), "id", "left")
-        .select("id", "cluster", F.coalesce("found", "id").alias("component")), docs, id_col, text_col, n_words, percent)).checkpoint()
-    labels = connected_components(links)
+        .select("id", "cluster", F.coalesce("found", "id").alias("component")), docs, id_col, text_col, n_words, percent)
     # A bucket's centre may resemble none of two classes that resemble each other.
     marked = (classes.select("rep", "bits", "keys").join(clusters.toDF("rep", "cluster"), "rep", "left")
               .select("rep", "bits", F.coalesce("cluster", "rep").alias("cluster"), F.explode("keys").alias("key")))
@@ -227,8 +217,8 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
             .where(estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= least)
             .select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b")).distinct().checkpoint())
     if not rest.isEmpty():
-        links = links.union(confirmed(rest, docs, id_col, text_col, n_words, percent)).checkpoint()
-        labels = connected_components(links)
+        between = between.union(confirmed(rest, docs, id_col, text_col, n_words, percent))
+    labels = connected_components(links.union(between))
     classes = (classes.select(*same_set, "rep").join(labels, classes.rep == labels.node, "left")
                .select(*same_set, F.coalesce("component", "rep").alias("component_id")))
     return (signed.select("id", *same_set).join(classes, same_set, "left")
