@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from lieux.llm import textmap
 
-REMEMBERED = 500_000  # pieces kept by a task before it starts afresh
+REMEMBERED = 500_000  # pieces kept by a worker before it starts afresh, and twice as many words
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 
 
@@ -82,6 +82,7 @@ class Encoder(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
+        if len(self.known) >= 2 * REMEMBERED:
             self.known.clear()
         # Lowered letter by letter: a final sigma is no special case.
         plain = piece.lower() if piece.isascii() else unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
