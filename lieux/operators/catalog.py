@@ -50,7 +50,8 @@ def upsert_pois(target: DataFrame | None, incoming: DataFrame, territories: Data
                 key: str = "external_id", order: tuple[str, ...] = ("page", "pos")) -> DataFrame:
     """Merge ``incoming`` rows into ``target`` by ``key``; the last incoming version wins.
 
-    Matched keys take every incoming column (an incoming null overwrites);
+    Matched keys take every incoming column (an incoming null overwrites) and
+    keep the target's columns that the feed does not carry, such as map links;
     unmatched target rows survive unchanged; the territory is re-stamped from
     the winning point. Merging the same input again changes nothing.
     """
@@ -59,6 +60,8 @@ def upsert_pois(target: DataFrame | None, incoming: DataFrame, territories: Data
     if target is not None:
         tgt = target.drop("territory_id").withColumn("_incoming", F.lit(False))
         kept = tgt.join(latest.select(key), key, "left_anti")
+        own = [c for c in tgt.columns if c not in latest.columns]
+        latest = latest.join(tgt.select(key, *own), key, "left") if own else latest
         latest = kept.unionByName(latest, allowMissingColumns=True)
     terr = first_active_territory(latest, territories, key)
     return latest.join(terr, key, "left").drop("_incoming")
@@ -191,12 +194,12 @@ def validate_records(pois: DataFrame) -> DataFrame:
     return pois.withColumn("errors", rules).withColumn("valid", F.size("errors") == 0)
 
 
-def needs_links(pois_with_links: DataFrame, force: bool = False, limit: int = 100) -> DataFrame:
-    """POIs whose map links are missing or not https (all when ``force``), in id order."""
+def needs_links(pois_with_links: DataFrame, force: bool = False, limit: int | None = 100) -> DataFrame:
+    """POIs whose map links are missing or not https (all when ``force``): the first ``limit`` by id, or every one."""
     def bad(c: str) -> Column:
         return F.col(c).isNull() | ~F.col(c).startswith("https://")
     rows = pois_with_links if force else pois_with_links.where(bad("gmaps_url") | bad("apple_url"))
-    return rows.orderBy("external_id").limit(limit)
+    return rows if limit is None else rows.orderBy("external_id").limit(limit)
 
 
 def catalog_stats(pois: DataFrame, territories: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Row bound under which a dimension is shipped whole to every task.
 BROADCAST_MAX_ROWS = 100_000
+# Cells along a side beyond which a box uses larger cells.
+WIDE = 20
 
 
 def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
@@ -28,24 +30,25 @@ def box_join(points: DataFrame, boxes: DataFrame, lat: str = "latitude", lon: st
              cell_deg: float = 1.0) -> DataFrame:
     """Every (point, box) pair where the box contains the point, bounds inclusive.
 
-    A null bound does not restrict. Small box tables are broadcast and matched
-    with the range predicate; large ones are cut into ``cell_deg`` cells and
-    matched by an equi-join on the cell before the exact predicate.
+    A null bound does not restrict. Points and boxes meet on grid cells, then the
+    exact predicate decides. Boxes wider than ``WIDE`` cells, such as open-ended
+    ones, use cells that many times larger, so that no box covers many cells.
+    Points beyond the poles or the date line count to the outermost cells.
     Box columns are ``south, north, west, east``.
     """
-    pts = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-    hinted, small = broadcast_if_small(boxes)
-    if small:
-        cond = _inside(pts[lat], pts[lon], hinted["south"], hinted["north"], hinted["west"], hinted["east"])
-        return pts.join(hinted, cond, "inner")
-    s = F.floor(F.coalesce(F.col("south"), F.lit(-90.0)) / cell_deg).cast("int")
-    n = F.floor(F.coalesce(F.col("north"), F.lit(90.0)) / cell_deg).cast("int")
-    w = F.floor(F.coalesce(F.col("west"), F.lit(-180.0)) / cell_deg).cast("int")
-    e = F.floor(F.coalesce(F.col("east"), F.lit(180.0)) / cell_deg).cast("int")
-    cells = (boxes.withColumn("_bx", F.explode(F.sequence(s, F.greatest(s, n))))
-             .withColumn("_by", F.explode(F.sequence(w, F.greatest(w, e)))))
-    keyed = pts.withColumns({"_bx": F.floor(F.col(lat) / cell_deg).cast("int"),
-                             "_by": F.floor(F.col(lon) / cell_deg).cast("int")})
-    joined = keyed.join(cells, ["_bx", "_by"], "inner")
+    def cell(degrees, size, bound):
+        return F.floor(F.greatest(F.least(degrees, F.lit(bound)), F.lit(-bound)) / size).cast("int")
+
+    span = F.greatest(F.coalesce(F.col("north"), F.lit(90.0)) - F.coalesce(F.col("south"), F.lit(-90.0)),
+                      F.coalesce(F.col("east"), F.lit(180.0)) - F.coalesce(F.col("west"), F.lit(-180.0)))
+    sized = boxes.withColumn("_size", F.when(span > WIDE * cell_deg, WIDE * cell_deg).otherwise(F.lit(cell_deg)))
+    for low, high, bound, name in (("south", "north", 90.0, "_bx"), ("west", "east", 180.0, "_by")):
+        first = cell(F.coalesce(F.col(low), F.lit(-bound)), F.col("_size"), bound)
+        last = cell(F.coalesce(F.col(high), F.lit(bound)), F.col("_size"), bound)
+        sized = sized.withColumn(name, F.explode(F.sequence(first, F.greatest(first, last))))
+    keyed = (points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+             .withColumn("_size", F.explode(F.array(F.lit(cell_deg), F.lit(WIDE * cell_deg))))
+             .withColumns({"_bx": cell(F.col(lat), F.col("_size"), 90.0), "_by": cell(F.col(lon), F.col("_size"), 180.0)}))
+    joined = keyed.join(sized, ["_size", "_bx", "_by"], "inner")
     cond = _inside(F.col(lat), F.col(lon), F.col("south"), F.col("north"), F.col("west"), F.col("east"))
-    return joined.where(cond).drop("_bx", "_by")
+    return joined.where(cond).drop("_size", "_bx", "_by")

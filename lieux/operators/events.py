@@ -45,16 +45,11 @@ def event_documents(events: DataFrame, as_of: str) -> DataFrame:
 
 
 def event_date_warnings(rows: DataFrame, as_of: str, name_col: str = "name") -> DataFrame:
-    """Date flags of retrieved events with the user-facing warning text.
+    """Date flags of retrieved events with a warning code for the interface to word.
 
-    A flag is "past" (over seven days before ``as_of``) or "far_future" (over a
-    year after); the warning quotes the event's name and its date as dd/MM/yyyy.
+    The code is the flag, "past" (over seven days before ``as_of``) or "far_future" (over a year
+    after), followed by the event's date and name: ``past|2024-05-01|Fair``. Others have none.
     """
     flagged = flag_event_dates(rows, as_of)
-    day = F.date_format(F.col("event_time"), "dd/MM/yyyy")
-    name = F.coalesce(F.col(name_col), F.lit(""))
-    warning = (F.when(F.col("date_flag") == "past",
-                      F.format_string("⚠️ L'événement '%s' semble être passé (%s)", name, day))
-               .when(F.col("date_flag") == "far_future",
-                     F.format_string("⚠️ L'événement '%s' semble très éloigné (%s)", name, day)))
-    return flagged.withColumn("warning", warning)
+    code = F.concat_ws("|", "date_flag", F.date_format("event_time", "yyyy-MM-dd"), F.coalesce(F.col(name_col), F.lit("")))
+    return flagged.withColumn("warning", F.when(F.col("date_flag").isin("past", "far_future"), code))

@@ -69,12 +69,22 @@ def radius_join(zones: DataFrame, points: DataFrame, zone_key: str = "zone_id",
             .drop("_cr", "_cc", "_zlat", "_zlon", "_r"))
 
 
+def _columns(row: Column, cell_deg: float) -> Column:
+    """Cells in a grid row: fewer towards the poles, so that all cells are about as wide as high."""
+    edge = F.least(F.abs(row * cell_deg), F.abs((row + 1) * cell_deg))
+    return F.greatest(F.lit(1), F.floor(360.0 / cell_deg * F.cos(F.radians(F.least(edge, F.lit(90.0)))))).cast("int")
+
+
+def _even_column(lon: Column, row: Column, cell_deg: float) -> Column:
+    """Column of a longitude in its row; unwrapped longitudes give columns beyond the row's ends."""
+    return F.floor((lon + 180.0) / 360.0 * _columns(row, cell_deg)).cast("int")
+
+
 def _cell_radius_km(row: Column, cell_deg: float) -> Column:
     """Upper bound of the distance from a cell's centre to any point of the cell."""
-    lat_lo = row * cell_deg
-    equator_edge = F.least(F.abs(lat_lo), F.abs(lat_lo + cell_deg))
+    edge = F.least(F.abs(row * cell_deg), F.abs((row + 1) * cell_deg))
     half_lat_km = F.lit(cell_deg / 2 * KM_PER_DEG_LAT)
-    half_lon_km = F.lit(cell_deg / 2 * KM_PER_DEG_LAT) * F.cos(F.radians(equator_edge))
+    half_lon_km = 180.0 / _columns(row, cell_deg) * KM_PER_DEG_LAT * F.cos(F.radians(F.least(edge, F.lit(90.0))))
     return F.sqrt(half_lat_km * half_lat_km + half_lon_km * half_lon_km) * 1.01 + 1e-9
 
 
@@ -89,20 +99,26 @@ def radius_counts(points: DataFrame, radius_km: float = 10.0, key: str = "extern
     not per pair of points, and the result is exact.
     """
     pts = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(key, lat, lon)
-    pr, pc = point_cell(F.col(lat), F.col(lon), cell_deg)
-    pts = pts.withColumns({"_cr": pr, "_cc": pc})
+    pts = pts.withColumn("_cr", F.floor(F.col(lat) / cell_deg).cast("int")).withColumn(
+        "_cc", F.pmod(_even_column(F.col(lon), F.col("_cr"), cell_deg), _columns(F.col("_cr"), cell_deg)))
     cells = pts.groupBy("_cr", "_cc").agg(F.count(F.lit(1)).alias("_n"))
     cells = cells.withColumns({
         "_clat": (F.col("_cr") + 0.5) * cell_deg,
-        "_clon": (F.col("_cc") + 0.5) * cell_deg,
+        "_clon": (F.col("_cc") + 0.5) * 360.0 / _columns(F.col("_cr"), cell_deg) - 180.0,
         "_crad": _cell_radius_km(F.col("_cr"), cell_deg),
     })
     reach = F.lit(radius_km) + F.col("_crad") * 2
-    rows, cols = covering_cells(F.col("_clat"), F.col("_clon"), reach, cell_deg)
+    dlat = reach / KM_PER_DEG_LAT
+    far = F.abs("_clat") + dlat  # at the pole a circle touches every column
+    dlon = F.when(far >= 90.0, 180.0).otherwise(F.least(F.lit(180.0), dlat / F.cos(F.radians(far))))
     probes = cells.select(F.col("_cr").alias("_ar"), F.col("_cc").alias("_ac"), F.col("_clat").alias("_alat"),
-                          F.col("_clon").alias("_alon"), F.col("_crad").alias("_arad"),
-                          F.explode(rows).alias("_cr"), cols.alias("_cols")).withColumn(
-        "_cc", F.explode("_cols")).drop("_cols")
+                          F.col("_clon").alias("_alon"), F.col("_crad").alias("_arad"), dlon.alias("_dlon"),
+                          F.explode(F.sequence(F.floor((F.col("_clat") - dlat) / cell_deg).cast("int"),
+                                               F.floor((F.col("_clat") + dlat) / cell_deg).cast("int"))).alias("_cr"))
+    n = _columns(F.col("_cr"), cell_deg)
+    first = _even_column(F.col("_alon") - F.col("_dlon"), F.col("_cr"), cell_deg)
+    last = F.least(_even_column(F.col("_alon") + F.col("_dlon"), F.col("_cr"), cell_deg), first + n - 1)
+    probes = probes.withColumn("_cc", F.explode(F.sequence(first, last))).withColumn("_cc", F.pmod("_cc", n)).drop("_dlon")
     pairs = probes.join(cells, ["_cr", "_cc"], "inner")
     dc = haversine_km(F.col("_alat"), F.col("_alon"), F.col("_clat"), F.col("_clon"))
     slack = F.col("_arad") + F.col("_crad")

@@ -97,7 +97,7 @@ def map_link_enrichment(spark: SparkSession, folder: str, dry_run: bool = False)
     pois = snapshot(spark, folder)
     todo = pois.join(catalog.needs_links(pois.withColumns({
         "gmaps_url": F.lit(None).cast("string"), "apple_url": F.lit(None).cast("string")}),
-        force=False, limit=2**31 - 1).select("external_id"), "external_id", "left_semi")
+        force=False, limit=None).select("external_id"), "external_id", "left_semi")
     result = links.map_links(todo)
     if not dry_run:
         out = job_dir(spark, "map_links", folder)

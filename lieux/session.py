@@ -9,13 +9,12 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job in this package assumes: UTC wall clock, adaptive execution
-# (runtime broadcast of small join sides, skew-join splitting, partition coalescing).
+# (runtime choice of joins, skew-join splitting, partition coalescing).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
 }
 
 

@@ -15,7 +15,7 @@ CATALOG_TEXT_FIELDS = ("uuid", "uri", "lastUpdate")
 CATALOG_JSON_FIELDS = ("label", "type", "isLocatedAt", "hasDescription", "hasContact")
 
 
-def read_catalog_pages(spark: SparkSession, path: str, limit: int | None = 50_000) -> DataFrame:
+def read_catalog_pages(spark: SparkSession, path: str, limit: int | None = None) -> DataFrame:
     """``raw_pois`` rows from catalog API pages, one JSON document with ``objects[]`` per file.
 
     The page number is the last run of digits in the file name; ``pos`` is the

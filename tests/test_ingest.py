@@ -206,8 +206,8 @@ def test_event_date_warnings(spark):
             ("d", "Foire", "bientôt"), ("e", None, None)]
     df = spark.createDataFrame(rows, "id string, name string, start_date string")
     got = {r.id: (r.date_flag, r.warning) for r in events.event_date_warnings(df, "2024-01-01T00:00:00Z").collect()}
-    assert got["a"] == ("past", "⚠️ L'événement 'Fête' semble être passé (20/12/2023)")
-    assert got["b"] == ("far_future", "⚠️ L'événement 'Salon' semble très éloigné (01/06/2025)")
+    assert got["a"] == ("past", "past|2023-12-20|Fête")
+    assert got["b"] == ("far_future", "far_future|2025-06-01|Salon")
     assert got["c"] == (None, None) and got["d"] == (None, None) and got["e"] == (None, None)
 
 
