@@ -24,16 +24,26 @@ class Kind:
     quick: str
     value: int = 0  # group that holds the secret
     least: int = 1  # characters the secret has at least
+    layout: str = ""  # what stands between the secret's lines and is no part of it
 
 
 _ASSIGN = r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 
+_KEY_BEGIN = "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+_KEY_END = "-----END [A-Z ]{0,20}PRIVATE KEY-----"
+# Between a key's lines: line ends, also escaped ones, and what quotes or comments put around a line.
+_KEY_LAYOUT = r"""(?:\\[nrt]|[\s"',>#*])"""
+# All up to the next boundary if that ends a key, else the header fields and base64 lines that follow.
+_KEY_CLOSED = rf"[^-]*+(?:-(?!----)[^-]*+)*+(?={_KEY_END})"
+_KEY_OPEN = (rf"(?:{_KEY_LAYOUT}*+[A-Z][A-Za-z-]{{1,30}}+:\x20[^\r\n\\]*+)*+(?:{_KEY_LAYOUT}*+[A-Za-z0-9+/]{{16,}}+={{0,2}}+)++"
+             rf"(?:{_KEY_LAYOUT}++[A-Za-z0-9+/]{{1,15}}+={{0,2}}+(?=[\r\n\\]|\z))?+")
+
 KINDS = [
     Kind("assign", rf"(?i:{_ASSIGN}([A-Za-z0-9+/_.=-]+))", rf"(?i:{_ASSIGN}[A-Za-z0-9+/_.=-]{{8}})", 1, 8),
     Kind("access", "AKIA[A-Z0-9]{12,}", "AKIA[A-Z0-9]{12}"),
     Kind("hex", "[0-9a-f]{32,}", "[0-9a-f]{32}"),
     Kind("github", "gh[pousr]_[A-Za-z0-9]{36,}", "gh[pousr]_[A-Za-z0-9]{36}"),
-    Kind("private_key", "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Kind("private_key", f"{_KEY_BEGIN}({_KEY_CLOSED}|{_KEY_OPEN})(?:{_KEY_END})?", _KEY_BEGIN, 1, 1, _KEY_LAYOUT),
 ]
 EXAMPLE_OWNERS = 3
 SPANS = "array<struct<start:bigint,kind:int,end:bigint,secret:string>>"
@@ -49,6 +59,7 @@ def spans_of(text: Column, kind: Kind, number: int) -> Column:
         start = done["at"] + F.length(step["gap"])
         end = start + F.length(step["hit"])
         secret = F.regexp_extract(step["hit"], kind.pattern, kind.value)
+        secret = F.regexp_replace(secret, kind.layout, "") if kind.layout else secret
         span = F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"), F.sha2(secret, 256).alias("secret"))
         found = F.when((F.length(step["hit"]) > 0) & (F.length(secret) >= kind.least), F.concat(done["spans"], F.array(span)))
         return F.struct(end.alias("at"), found.otherwise(done["spans"]).alias("spans"))

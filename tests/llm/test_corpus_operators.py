@@ -10,6 +10,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lieux.llm import (bpe, chat_tree, decontamination, language_id, license_templates, near_duplicates, neighbours,
                        secrets_scan, sharding, toxicity)
@@ -114,6 +115,21 @@ def test_secrets_equal_python_matches(spark):
     assert (got[0]["n_live"], got[0]["n_copied"]) == (2, 0) and all((got[i]["n_live"], got[i]["n_copied"]) == (0, 1) for i in (7, 8, 9))
 
 
+def test_private_keys_are_taken_whole(spark):
+    rnd = random.Random(6)
+    lines = [["".join(rnd.choices("ABCDwxyz0189+/", k=n)) for n in (64, 64, 22)] for _ in range(4)]  # made-up keys
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    whole = [f"{begin}\n" + "\n".join(k) + f"\n{end}" for k in lines]
+    fields = f"{begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n" + "\n".join(lines[3])
+    texts = [f"a {whole[0]} b", f"a {whole[1]} b", f"a {whole[2]} b", *[f"a {begin}\\n" + "\\n".join(lines[3]) + f"\\n{end} b"] * 2, f"a {begin}\n" + "\r\n".join(lines[3]) + f"\n{end} b",
+             f"a {begin}\n" + "\n".join(lines[0]) + "\n\nNo end, but more text.", f"a {fields}\n", f"{begin} opens a key.", f"a {begin}\n{'Ab1/' * 20000}\n{end} b"]
+    found = secrets_scan.scan(document_rows(spark, texts))
+    masked = secrets_scan.mask(F.col("text"), F.col("spans"), F.col("examples"))
+    got = {r[0]: tuple(r)[1:] for r in found.join(document_rows(spark, texts).select("doc_id", "text"), "doc_id").select("doc_id", masked, "n_live", "n_copied").collect()}
+    assert got == {**{i: ("a [secret] b", 1, 0) for i in (0, 1, 2, 9)}, **{i: ("a [example secret] b", 0, 1) for i in (3, 4, 5)},
+                   6: ("a [secret]\n\nNo end, but more text.", 1, 0), 7: ("a [secret]\n", 1, 0), 8: (texts[8], 0, 0)}
+
+
 def test_shards_are_exact_and_repeatable(spark):
     rows = document_rows(spark, [f"t{i}" for i in range(1003)]).select("doc_id", "text")
     got = sharding.shuffle_into_shards(rows, "doc_id", 8).collect()
