@@ -41,9 +41,9 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials replaced by a mark; examples that many sources share get one of their own."""
-    found = secrets_scan.scan(docs).where(F.size("spans") > 0).select("doc_id", F.struct("spans", "examples").alias("_found"))
-    masked = F.when(F.col("_found").isNotNull(), secrets_scan.mask(F.col("text"), F.col("_found.spans"), F.col("_found.examples")))
-    return docs.join(found, "doc_id", "left").withColumn("text", masked.otherwise(F.col("text"))).select(*docs.columns)
+    spans, examples = (textmap.fresh_name(docs, n) for n in ("spans", "examples"))
+    masked = secrets_scan.mask(F.col("text"), F.col(spans), F.col(examples))
+    return secrets_scan.scan(docs, docs.columns).withColumn("text", masked).select(*docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,11 +7,14 @@ has and that looks random may be live. All steps are DataFrame expressions.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lieux.llm import textmap
 from lieux.session import shared_dir
 
 
@@ -85,25 +88,30 @@ def ownership(found: DataFrame, repository_col: str, owner_col: str) -> DataFram
             .groupBy("secret").agg(F.sum("n").alias("n_repositories"), F.count("*").alias("n_owners")))
 
 
-def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "doc_id",
+def scan(docs: DataFrame, keep: Sequence[str] = ("doc_id",), text_col: str = "text", repository_col: str = "doc_id",
          owner_col: str = "source") -> DataFrame:
-    """Per document: id, spans (start, kind, end, secret), n_live and n_copied.
+    """Columns ``keep`` of every document, then spans (start, kind, end, secret), n_live, n_copied and examples.
 
     A secret that ``EXAMPLE_OWNERS`` or more owners have is a copied example; the others count as live.
-    Rows without an owner belong to one unnamed owner. Ids should be distinct; rows with equal ids get
-    the counts of all of them. A null or empty text has no spans.
+    Rows without an owner belong to one unnamed owner. Every row is judged by its own spans, so ids may
+    be missing or repeated. A null or empty text has no spans.
     """
-    shared_dir(docs.sparkSession)  # so that a checkpoint folder is set
-    named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(repository_col).cast("string").alias("repository"),
+    spark = docs.sparkSession
+    named = docs.select(F.struct(*keep).alias("kept"), F.col(text_col).alias("text"), F.col(repository_col).cast("string").alias("repository"),
                         F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"))
-    found = candidates(named, ["id", "repository", "owner"]).checkpoint()
+    # Written once, so that a row keeps its number.
+    folder = f"{shared_dir(spark)}/secrets-{uuid.uuid4().hex}"
+    candidates(named, ["kept", "repository", "owner"]).withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
+    found = spark.read.parquet(folder)
     copied = ownership(found, "repository", "owner").select("secret", (F.col("n_owners") >= EXAMPLE_OWNERS).alias("copied"))
-    judged = (found.select("id", F.explode("spans.secret").alias("secret")).join(copied, "secret")
-              .groupBy("id").agg(F.count_if("copied").alias("n_copied"), F.count_if(~F.col("copied")).alias("n_live"),
-                                 F.collect_set(F.when(F.col("copied"), F.col("secret"))).alias("examples")))
-    return (found.select("id", "spans").join(judged, "id", "left")
-            .select(F.col("id").alias(id_col), "spans", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_live", "n_copied")),
-                    F.coalesce("examples", F.array().cast("array<string>")).alias("examples")))
+    judged = (found.select("row", F.explode("spans.secret").alias("secret")).join(copied, "secret")
+              .groupBy("row").agg(F.count_if("copied").alias("n_copied"), F.count_if(~F.col("copied")).alias("n_live"),
+                                  F.collect_set(F.when(F.col("copied"), F.col("secret"))).alias("examples")))
+    spans, n_live, n_copied, examples = (textmap.fresh_name(docs, n) for n in ("spans", "n_live", "n_copied", "examples"))
+    return (found.select("row", "kept", "spans").join(judged, "row", "left")
+            .select("kept.*", F.col("spans").alias(spans), F.coalesce("n_live", F.lit(0)).cast("long").alias(n_live),
+                    F.coalesce("n_copied", F.lit(0)).cast("long").alias(n_copied),
+                    F.coalesce("examples", F.array().cast("array<string>")).alias(examples)))
 
 
 def joined_spans(spans: Column) -> Column:
