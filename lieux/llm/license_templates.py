@@ -8,6 +8,7 @@ word by word. All candidate places of a batch walk through an automaton together
 from __future__ import annotations
 
 import re
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +20,73 @@ from lieux.llm import textmap
 # Phrases that name a license by themselves.
 PHRASES = [("cc-by", "cc by"), ("gpl", "general public license"), ("reserved", "all rights reserved")]
 
-# Notices and opening clauses of common licenses.
+MIT = """
+permission is hereby granted free of charge to any person obtaining a copy of this {{12}} to deal in the software without restriction
+including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to
+permit persons to whom the software is furnished to do so subject to the following conditions
+the above copyright notice and this permission notice [[including the next paragraph]] shall be included in all copies or substantial
+portions of the software
+the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of
+merchantability fitness for a particular purpose and noninfringement in no event shall {{20}} be liable for any claim damages or other
+liability whether in an action of contract tort or otherwise arising from out of or in connection with the software or the use or other
+dealings in the software"""
+
+# With two clauses, or with those on names and on advertising too.
+BSD = """
+redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met
+{{1}} redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer
+{{1}} redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the
+documentation and or other materials provided with the distribution
+[[{{1}} all advertising materials mentioning features or use of this software must display the following {{1}} this product includes
+software developed by {{30}}]]
+[[{{1}} neither the {{30}} may be used to endorse or promote products derived from this software without specific prior written permission]]
+[[{{1}} the {{20}} may not be used to endorse or promote products derived from this software without specific prior written permission]]
+this software is provided by {{20}} as is and any express or implied warranties including but not limited to the implied warranties of
+merchantability and fitness for a particular purpose are disclaimed in no event shall {{20}} be liable for any direct indirect incidental
+special exemplary or consequential damages including but not limited to procurement of substitute goods or services loss of use data or
+profits or business interruption however caused and on any theory of liability whether in contract strict liability or tort including
+negligence or otherwise arising in any way out of the use of this software even if advised of the possibility of such damage"""
+
+APACHE_NOTICE = """
+licensed under [[the terms of]] the apache license [[,]] version 2.0
+[[the license you may not use {{6}} except in compliance with the license you may obtain a copy of the license at {{1}} www apache org
+licenses license 2 0 {{2}} unless required by applicable law or agreed to in writing software distributed under the license is distributed
+on an as is basis without warranties or conditions of any kind either express or implied see the license for the specific language
+governing permissions and limitations under the license]]"""
+
+GPL_NOTICE = """
+redistribute it and or modify it under the terms [[and conditions]] of the gnu general public license
+[[as published by the free software foundation]] [[either]] version %s [[of the license]] [[as published by the free software foundation]]
+[[or at your option any later version]]
+[[{{8}} distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or
+fitness for a particular purpose see the gnu general public license for more details]]
+[[you should have received a copy of the gnu general public license along with {{8}} if not see {{1}} www gnu org licenses]]
+[[you should have received a copy of the gnu general public license along with {{8}} if not write to the free software foundation {{20}} usa]]"""
+
+
+def whole_text(name: str, first: str) -> str:
+    """The license stored as ``name``, from the words ``first`` to the end of its terms."""
+    text = (resources.files("lieux.llm") / "licenses" / f"{name}.txt").read_text(encoding="utf-8")
+    end = "END OF TERMS AND CONDITIONS"
+    return text[text.index(first):text.index(end) + len(end)]
+
+
+# Whole licenses, and the notices by which files and documents refer to one.
 NOTICES = [
-    ("apache-2.0", "licensed under [[the terms of]] the apache license [[,]] version 2.0"),
+    ("apache-2.0", APACHE_NOTICE),
+    ("apache-2.0", whole_text("apache-2.0", "TERMS AND CONDITIONS")),
     ("mit", "[[released]] [[licensed]] [[distributed]] under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this {{6}} to deal in the software "
-            "without restriction"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the "
-            "following conditions are met"),
+    ("mit", MIT),
+    ("bsd", BSD),
     ("gpl-3.0", "licensed under the [[terms of the]] gnu general public license [[as published by the free software foundation]] "
                 "[[either]] version 3"),
+    ("gpl-3.0", GPL_NOTICE % 3),
+    ("gpl-3.0", whole_text("gpl-3.0", "Everyone is permitted")),
     ("gpl-2.0", "licensed under the [[terms of the]] gnu general public license [[as published by the free software foundation]] "
                 "[[either]] version 2"),
+    ("gpl-2.0", GPL_NOTICE % 2),
+    # Older copies name the Library license here.
+    ("gpl-2.0", whole_text("gpl-2.0", "Everyone is permitted").replace("GNU Lesser", "GNU {{1}}")),
     ("cc-by-nc", "[[licensed under]] cc by nc {{2}}"),
     ("cc-by-sa", "[[licensed under]] cc by sa {{2}}"),
     ("creative-commons", "licensed under a creative commons {{6}} license"),
@@ -61,28 +117,40 @@ class Automaton:
                 for word in re.findall(r"[^\W_]+", part):
                     self.words.append(textmap.hash_word(word))
         n = len(self.words)
-        reach = np.eye(n + 1, dtype=bool)  # states that are open once a state is
+        reach: list[set[int]] = [set()] * (n + 1)  # states that are open once a state is
+        after: dict[int, list[int]] = {}
+        for a, b in leaps:
+            after.setdefault(a, []).append(b)
         for state in range(n, -1, -1):
-            for a, b in leaps:
-                if a == state and b > a:
-                    reach[state] |= reach[b]
-        self.start, self.follow = reach[0], reach[1:]
-        self.waits = np.array(self.words, dtype=np.uint64)
-        self.first = self.waits[np.flatnonzero(self.start[:n])]
+            reach[state] = {state}.union(*(reach[b] for b in after.get(state, []) if b > state))
+        self.open = np.array([b for r in reach for b in sorted(r)])  # of all states in turn
+        self.n_open = np.array([len(r) for r in reach])
+        self.open_from = np.cumsum(self.n_open) - self.n_open
+        self.start = self.open[:self.n_open[0]]
+        self.waits = np.array([*self.words, 0], dtype=np.uint64)
+        self.first = self.waits[self.start[self.start < n]]
 
     def run(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(start, end) of the longest match from each place where there is one."""
+        n = len(self.words)
         at = np.flatnonzero(np.isin(hashes, self.first))
         limit = bounds[np.searchsorted(bounds, at, "right")]
-        walkers, active, ends = np.arange(len(at)), np.tile(self.start, (len(at), 1)), np.zeros(len(at), np.int64)
+        ends = np.zeros(len(at), np.int64)
+        # One entry per walker and state it is in.
+        walkers, states = np.repeat(np.arange(len(at)), len(self.start)), np.tile(self.start, len(at))
         step = 0
         while len(walkers):
-            ends[walkers[active[:, -1]]] = at[walkers[active[:, -1]]] + step
-            going = (at[walkers] + step < limit[walkers]) & active[:, :-1].any(axis=1)
-            walkers, active = walkers[going], active[going]
-            word = hashes[at[walkers] + step]
-            taken = active[:, :-1] & ((self.waits == word[:, None]) | (self.waits == 0))
-            active = taken.astype(np.uint8) @ self.follow.astype(np.uint8) > 0
+            through = walkers[states == n]
+            ends[through] = at[through] + step
+            going = (states < n) & (at[walkers] + step < limit[walkers])
+            walkers, states = walkers[going], states[going]
+            waits = self.waits[states]
+            taken = (waits == hashes[at[walkers] + step]) | (waits == 0)
+            walkers, states = walkers[taken], states[taken] + 1
+            count = self.n_open[states]
+            nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            opened = self.open[np.repeat(self.open_from[states], count) + nth]
+            walkers, states = np.divmod(np.unique(np.repeat(walkers, count) * (n + 1) + opened), n + 1)
             step += 1
         return at[ends > at], ends[ends > at]
 

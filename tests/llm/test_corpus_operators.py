@@ -7,6 +7,7 @@ import collections
 import os
 import random
 import re
+from importlib import resources
 
 import numpy as np
 import pytest
@@ -102,6 +103,69 @@ def test_license_templates(spark):
                       3: [("copyright-notice", 0, 7), ("reserved", 4, 7)], 4: [("cc-by", 0, 2), ("cc-by", 2, 4)], 5: [], 6: [], 7: [], 8: []}
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution.
+3. Neither the name of the University nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE REGENTS AND CONTRIBUTORS ``AS IS'' AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+ARE DISCLAIMED.  IN NO EVENT SHALL THE REGENTS OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS
+OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION)
+HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY
+OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF
+SUCH DAMAGE."""
+
+
+def test_whole_licenses_and_notices(spark):
+    stored = {n: (resources.files("lieux.llm") / "licenses" / f"{n}.txt").read_text() for n in ("apache-2.0", "gpl-2.0", "gpl-3.0")}
+    terms = {n: t[:t.index("END OF TERMS AND CONDITIONS") + 27] for n, t in stored.items()}
+    notice = {n: t[t.index(a):t.index(b) + len(b)] for n, a, b in (
+        ("apache-2.0", "Licensed under the Apache", "limitations under the License"), ("gpl-2.0", "This program is free software", "02110-1301 USA."),
+        ("gpl-3.0", "This program is free software", "www.gnu.org/licenses/")) for t in [stored[n]]}
+    two_clauses = BSD[:BSD.index("3. Neither")] + BSD[BSD.index("THIS SOFTWARE IS"):]
+    # label, text, least words the match covers, and a mandatory word with what replaces it
+    cases = [("mit", MIT, 160, "sublicense", "lease"), ("mit", MIT, 160, "DEALINGS", "DEEDS"), ("bsd", BSD, 200, "LOSS", "GAIN"),
+             ("bsd", two_clauses, 170, "must reproduce", "may reproduce"), ("bsd", BSD, 200, "endorse", "sell"), ("apache-2.0", terms["apache-2.0"], 1300, "perpetual", "yearly"),
+             ("gpl-2.0", terms["gpl-2.0"], 2400, "verbatim copies of the Program", "altered copies of the Program"),
+             ("gpl-3.0", terms["gpl-3.0"], 4900, "irrevocable", "revocable"), ("apache-2.0", notice["apache-2.0"], 70, "Apache", "Other"),
+             ("gpl-2.0", notice["gpl-2.0"], 80, "modify", "sell"), ("gpl-3.0", notice["gpl-3.0"], 80, "modify", "sell")]
+    texts = [t for _, text, _, old, new in cases for t in (text, text.replace(old, new, 1))]
+    assert len(set(texts)) > len(cases)
+    got = {r["doc_id"]: r["matches"] for r in license_templates.find_licenses(document_rows(spark, texts), ["doc_id"]).collect()}
+    for i, (label, _, least, _, _) in enumerate(cases):
+        assert any(m["label"] == label and m["end"] - m["start"] >= least for m in got[2 * i]), (i, label)
+        assert not any(m["label"] == label for m in got[2 * i + 1]), (i, label)
+
+
 def test_secrets_equal_python_matches(spark):
     value = "a1B2c3D4e5F6"
     texts = [f'é😀 password = "{value}" and TOKEN:{value}x', "password: secret: abcdefghi", "AKIA" + "A1" * 6 + " AKIAshort", "0123456789abcdef" * 2 + "ff",
