@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lieux.session import shared_dir
 
 TURN_END = "</turn>\n"
+STRETCHES = "array<struct<start:bigint,end:bigint>>"
 
 
 def escape(text: Column) -> Column:
@@ -71,44 +72,60 @@ def prefix_tree(conversations: DataFrame, conv_col: str = "conv_id", turn_col: s
     bases = sizes.withColumn("inside", F.coalesce(F.sum("size").over(so_far), F.lit(0))).join(F.broadcast(blocks), "block").select(
         "rank", (F.col("inside") + F.col("base")).alias("base"))
     in_conversation = Window.partitionBy("rank").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
-    placed = owned.join(bases, "rank").withColumn("start", F.col("base") + F.coalesce(F.sum("length").over(in_conversation), F.lit(0)))
-    # The stretches a node attends to: its conversation's path so far, of which only the owner's copy is needed.
-    owners = owned.select("rank").distinct()
-    steps = (paths.join(owners, "rank").select("node", "rank", "depth")
-             .join(placed.select("node", "start", "length"), "node"))
-    before = Window.partitionBy("rank").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
-    seen = (steps.withColumn("position", F.coalesce(F.sum("length").over(before), F.lit(0)))
-            .withColumn("attends", F.collect_list(F.struct("start", (F.col("start") + F.col("length")).alias("end"))).over(before)))
-    nodes = (placed.join(seen.select("rank", "depth", "position", "attends"), ["rank", "depth"])
-             .select("node", "start", "length", "position", _joined(F.col("attends")).alias("attends"), "formatted",
-                     (F.col("role") == "assistant").alias("trained")))
+    placed = (owned.join(bases, "rank").withColumn("start", F.col("base") + F.coalesce(F.sum("length").over(in_conversation), F.lit(0)))
+              .checkpoint())
+    # What a conversation adds stands in one piece, so its turns differ only in how much of that piece they attend to.
+    shared = _shared_stretches(paths, placed)
+    own = F.struct(F.coalesce("own_from", "base").alias("start"), F.col("start").alias("end"))
+    before = F.coalesce("before", F.array().cast(STRETCHES))
+    nodes = placed.join(shared, "rank", "left").select(
+        "node", "start", "length", (F.coalesce("shared_length", F.lit(0)) + F.col("start") - F.col("base")).alias("position"),
+        F.when(own["start"] < own["end"], F.concat(before, F.array(own))).otherwise(before).alias("attends"), "formatted",
+        (F.col("role") == "assistant").alias("trained"))
     return nodes, paths.select(F.col("conv").alias(conv_col), "depth", "node")
 
 
-def _joined(stretches: Column) -> Column:
-    """Stretches in ascending order, with adjoining ones made one."""
-    def add(done: Column, s: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        longer = F.array(F.struct(last["start"].alias("start"), s["end"].alias("end")))
-        return F.when(last["end"] == s["start"], F.concat(F.slice(done, 1, F.size(done) - 1), longer)).otherwise(F.concat(done, F.array(s)))
-    return F.aggregate(stretches, F.array().cast("array<struct<start:bigint,end:bigint>>"), add)
+def _shared_stretches(paths: DataFrame, placed: DataFrame) -> DataFrame:
+    """Per conversation that adds turns to others' beginnings: what those beginnings cover in the stream.
+
+    ``before`` has their stretches in ascending order, adjoining ones made one. A last one that adjoins
+    the conversation's own piece is left out, and ``own_from`` is its start.
+    """
+    adds = placed.groupBy("rank").agg(F.min("depth").alias("n_shared"), F.min("base").alias("base")).where("n_shared > 0")
+    turns = (paths.join(adds, "rank").where("depth < n_shared").select("rank", "base", "node")
+             .join(placed.select("node", "start", (F.col("start") + F.col("length")).alias("end")), "node"))
+    in_order = Window.partitionBy("rank").orderBy("start")
+    opens = F.coalesce(F.lag("end").over(in_order) != F.col("start"), F.lit(True)).cast("long")
+    stretches = (turns.withColumn("opens", opens)
+                 .withColumn("stretch", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+                 .groupBy("rank", "base", "stretch").agg(F.min("start").alias("start"), F.max("end").alias("end")))
+    adjoins = F.col("end") == F.col("base")
+    return stretches.groupBy("rank").agg(
+        F.sum(F.col("end") - F.col("start")).alias("shared_length"), F.max(F.when(adjoins, F.col("start"))).alias("own_from"),
+        F.array_sort(F.collect_list(F.when(~adjoins, F.struct("start", "end")))).cast(STRETCHES).alias("before"))
 
 
 def read_back(nodes: DataFrame, paths: DataFrame, conv_col: str = "conv_id") -> DataFrame:
-    """Every conversation parsed from the stream: turns (role, text, trained) and formatted_chars."""
+    """Every conversation parsed from the stream: turns (role, text, trained), formatted_chars and layout.
+
+    ``layout`` has a digest per turn of its place in the stream, its position and what it attends to.
+    """
     text = F.col("formatted")
-    parsed = nodes.select("node", "length", F.struct(
+    attended = F.array_join(F.transform("attends", lambda a: F.concat_ws("-", a["start"], a["end"])), ",")
+    layout = F.sha2(F.concat_ws(" ", "start", "position", attended), 256)
+    parsed = nodes.select("node", "length", layout.alias("layout"), F.struct(
         unescape(F.regexp_extract(text, r"(?s)^### ((?:[^\\:]|\\.)*): ", 1)).alias("role"),
         unescape(F.regexp_extract(text, r"(?s)^### (?:[^\\:]|\\.)*: (.*)</turn>\n$", 1)).alias("text"), "trained").alias("turn"))
     return (paths.join(parsed, "node").groupBy(conv_col)
-            .agg(F.array_sort(F.collect_list(F.struct("depth", "turn"))).alias("steps"), F.sum("length").alias("formatted_chars"))
-            .select(conv_col, F.col("steps.turn").alias("turns"), "formatted_chars"))
+            .agg(F.array_sort(F.collect_list(F.struct("depth", "turn", "layout"))).alias("steps"), F.sum("length").alias("formatted_chars"))
+            .select(conv_col, F.col("steps.turn").alias("turns"), "formatted_chars", F.col("steps.layout").alias("layout")))
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
-    """Every conversation read back from the tree: counts and digests of its turns and of its trained text."""
+    """Every conversation read back from the tree: counts and digests of its turns, its trained text and its layout."""
     spoken = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     loss = F.array_join(F.transform(F.filter("turns", lambda t: t["trained"]), lambda t: t["text"]), "")
     return read_back(*prefix_tree(conversations)).withColumn("loss", loss).select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(spoken, 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars")
+        F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars",
+        F.sha2(F.array_join("layout", "\n"), 256).alias("layout_sha256"))

@@ -4,6 +4,7 @@ All texts, credentials and chat turns here are made up for the tests.
 """
 
 import collections
+import hashlib
 import os
 import random
 import re
@@ -230,6 +231,29 @@ def test_chat_tree_reads_back_and_shares_beginnings(spark):
     assert all(sum(s["end"] - s["start"] for s in n["attends"]) == n["position"] for n in stream)
 
 
+def test_chat_layout_equals_a_walk_of_the_tree(spark):
+    rnd = random.Random(8)
+    chats = {c: [(("user", "assistant")[i % 2], rnd.choice(["a", "bb"])) for i in range(rnd.randint(1, 7))] for c in range(40)}
+    rows = spark.createDataFrame([(c, i, r, t) for c, v in chats.items() for i, (r, t) in enumerate(v)], "conv_id long, turn long, role string, text string")
+    nodes, paths = (x.collect() for x in chat_tree.prefix_tree(rows))
+    by_node, by_chat = {n["node"]: n for n in nodes}, collections.defaultdict(dict)
+    for p in paths:
+        by_chat[p["conv_id"]][p["depth"]] = by_node[p["node"]]
+    assert len(nodes) == len({(*v[:i + 1],) for v in chats.values() for i in range(len(v))})
+    for path in by_chat.values():
+        merged, position = [], 0
+        for depth in range(len(path)):
+            n = path[depth]
+            assert ([tuple(a) for a in n["attends"]], n["position"]) == (merged, position)
+            joined = merged and merged[-1][1] == n["start"]
+            merged = [*merged[:-1], (merged[-1][0], n["start"] + n["length"])] if joined else [*merged, (n["start"], n["start"] + n["length"])]
+            position += n["length"]
+    digests = {r["conv_id"]: r["layout_sha256"] for r in chat_tree.conversation_digests(rows).collect()}
+    for c, path in by_chat.items():
+        turns = [f"{n['start']} {n['position']} " + ",".join(f"{a}-{b}" for a, b in n["attends"]) for _, n in sorted(path.items())]
+        assert digests[c] == hashlib.sha256("\n".join(hashlib.sha256(t.encode()).hexdigest() for t in turns).encode()).hexdigest()
+
+
 def test_neighbours_reach_the_true_ones(spark):
     rnd = np.random.default_rng(2)
     points = rnd.normal(size=(3000, 16)).astype(np.float32)
