@@ -54,20 +54,21 @@ def subwords(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def train(docs: DataFrame, text_col: str, lang_col: str, rows_per_language: int = 500, epochs: int = 5,
           width: int = 16, seed: int = 7) -> LanguageModel:
-    """Fit on about ``rows_per_language`` texts of each language, drawn by a hash of the text.
+    """Fit on about ``rows_per_language`` distinct texts of each language, drawn by a hash of the text.
 
-    Rows without a text or language are passed over. A fifth of the sample is kept back to set the
-    temperature of the probabilities and the smallest one that is right 99 times in 100.
+    Rows without a text or language are passed over, and copies of a text count once. A fifth of the
+    sample is kept back to set the temperature of the probabilities and the smallest one that is right
+    99 times in 100; at least one text of each language is trained on.
     """
     docs = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
-        F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
-    counts = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
+        F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"), F.xxhash64(text_col).alias("draw"))
+    counts = {r["lang"]: r["count"] for r in docs.select("lang", "draw").distinct().groupBy("lang").count().collect()}
     if not counts:
         return LanguageModel(["und"], np.zeros((BUCKETS, 1), np.float32), np.zeros(1), 1.0)
     share = F.lit(0.0)
     for lang, n in counts.items():
         share = F.when(F.col("lang") == lang, rows_per_language / n).otherwise(share)
-    docs = docs.withColumn("draw", F.xxhash64("text"))
+    drawn = docs.where(F.pmod("draw", F.lit(1_000_003)) / 1_000_003.0 < share).distinct()
 
     def count(texts: pa.Array) -> list[pa.Array]:
         rows: list[tuple] = []
@@ -79,13 +80,16 @@ def train(docs: DataFrame, text_col: str, lang_col: str, rows_per_language: int
                 pa.array([(r[1] / max(1, r[1].sum())).astype(np.float32) for r in rows], pa.list_(pa.float32()))]
 
     fields = [T.StructField("buckets", T.ArrayType(T.IntegerType())), T.StructField("shares", T.ArrayType(T.FloatType()))]
-    table = textmap.map_text(docs.where(F.pmod("draw", F.lit(1_000_003)) / 1_000_003.0 < share), "text", ["lang", "draw"], fields, count).toArrow()
+    table = textmap.map_text(drawn, "text", ["lang", "draw"], fields, count).toArrow()
     languages = sorted(counts)
     target = np.searchsorted(languages, table["lang"].to_pylist())
     rows = [(b.values.to_numpy(), s.values.to_numpy()) for b, s in zip(table["buckets"], table["shares"], strict=True)]
     random = np.random.default_rng(seed)
-    order = random.permutation(np.argsort(table["draw"].to_numpy(), kind="stable"))  # however the table was read
-    held, kept = order[:len(order) // 5], order[len(order) // 5:]
+    order = random.permutation(np.lexsort((target, table["draw"].to_numpy())))  # however the table was read
+    needed = np.unique(target[order], return_index=True)[1]  # one text of each language
+    order = np.concatenate([np.delete(order, needed), order[needed]])
+    n_held = min(len(order) // 5, len(order) - len(needed))
+    held, kept = order[:n_held], order[n_held:]
 
     def dense(batch: np.ndarray) -> np.ndarray:
         out = np.zeros((len(batch), BUCKETS), np.float32)

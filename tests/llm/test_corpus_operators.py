@@ -285,3 +285,13 @@ def test_languages_and_toxicity_on_held_out_texts(spark):
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(400)] + [(7, None), (None, 1)], "doc_id long, toxic int")
     got = {r["doc_id"]: r for r in toxicity.grade(docs, toxicity.train(docs, labels), ["doc_id"]).collect()}
     assert all(got[i]["toxic"] == (i % 5 == 0) for i, _ in texts[400:]) and got[9000]["severity"] == got[9001]["severity"] == 0
+
+
+def test_languages_of_a_few_copied_texts_are_learnt(spark):
+    rnd = random.Random(9)
+    speech = {"aa": ["ba", "lo", "mi", "ra"], "bb": ["sch", "ung", "ein", "er"]}
+    texts = {lang: [" ".join("".join(rnd.choices(parts, k=3)) for _ in range(30)) for _ in range(n)] for (lang, parts), n in zip(speech.items(), (60, 6), strict=True)}
+    rows = [(t, "aa") for t in texts["aa"]] + [(t, "bb") for t in texts["bb"] for _ in range(2000)]
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), "text", "lang", rows_per_language=60)
+    fresh = document_rows(spark, [" ".join("".join(rnd.choices(speech[lang], k=3)) for _ in range(30)) for lang in ("aa", "bb") * 10])
+    assert [r["lang_pred"] for r in language_id.predict(fresh, model, ["doc_id"]).orderBy("doc_id").collect()] == ["aa", "bb"] * 10
