@@ -27,9 +27,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id; documents without an id stay."""
-    repeated = near_duplicates.near_duplicate_components(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near-duplicates exactly one row: one with the smallest id, or without an id if none has one."""
+    row = textmap.fresh_name(docs, "row")
+    # Written once, so that a row keeps its number.
+    folder = f"{shared_dir(spark)}/numbered-{uuid.uuid4().hex}"
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    groups = near_duplicates.near_duplicate_components(numbered, id_col=row).select(row, "component_id")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
+    first = groups.join(numbered.select(row, "doc_id"), row).groupBy("component_id").agg(F.min(rank).alias("first"))
+    return numbered.join(first.select(F.col("first.row").alias(row)), row, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
