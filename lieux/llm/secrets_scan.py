@@ -28,6 +28,7 @@ class Kind:
     value: int = 0  # group that holds the secret
     least: int = 1  # characters the secret has at least
     layout: str = ""  # what stands between the secret's lines and is no part of it
+    harmless: str = ""  # values of this look are no credentials
 
 
 _ASSIGN = r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -44,16 +45,24 @@ _KEY_OPEN = (rf"(?:{_KEY_LAYOUT}*+[A-Z][A-Za-z-]{{1,30}}+:\x20[^\r\n\\]*+)*+(?:{
 KINDS = [
     Kind("assign", rf"(?i:{_ASSIGN}([A-Za-z0-9+/_.=-]+))", rf"(?i:{_ASSIGN}[A-Za-z0-9+/_.=-]{{8}})", 1, 8),
     Kind("access", "AKIA[A-Z0-9]{12,}", "AKIA[A-Z0-9]{12}"),
-    Kind("hex", "[0-9a-f]{32,}", "[0-9a-f]{32}"),
+    # Without a name before them, values as long as a common digest are checksums.
+    Kind("hex", "[0-9a-f]{32,}", "[0-9a-f]{32}", harmless=r"^(?:.{32}|.{40}|.{56}|.{64}|.{96}|.{128})$"),
     Kind("github", "gh[pousr]_[A-Za-z0-9]{36,}", "gh[pousr]_[A-Za-z0-9]{36}"),
     Kind("private_key", f"{_KEY_BEGIN}({_KEY_CLOSED}|{_KEY_OPEN})(?:{_KEY_END})?", _KEY_BEGIN, 1, 1, _KEY_LAYOUT),
 ]
 EXAMPLE_OWNERS = 3
-SPANS = "array<struct<start:bigint,kind:int,end:bigint,secret:string>>"
+SPANS = "array<struct<start:bigint,kind:int,end:bigint,secret:string,random:boolean>>"
+
+
+def looks_random(value: Column) -> Column:
+    """Whether ``value`` mixes small letters, capitals and digits, two kinds at least, and repeats few characters for its length."""
+    classes = sum((value.rlike(c).cast("int") for c in ("[a-z]", "[A-Z]", "[0-9]")), F.lit(0))
+    distinct = F.size(F.array_distinct(F.split(value, "")))
+    return (classes >= 2) & (distinct >= 0.6 * F.least(F.length(value), F.lit(16)))
 
 
 def spans_of(text: Column, kind: Kind, number: int) -> Column:
-    """(start, kind, end, secret hash) of the leftmost matches that do not overlap, in code points."""
+    """(start, kind, end, secret hash, whether it looks random) of the leftmost matches that do not overlap, in code points."""
     # Each find takes what lies before the next match too, and the last one takes the rest of the text.
     whole = F.lit(rf"(?s)(.*?)(?:({kind.pattern})|\z)")
     steps = F.arrays_zip(F.regexp_extract_all(text, whole, F.lit(1)).alias("gap"), F.regexp_extract_all(text, whole, F.lit(2)).alias("hit"))
@@ -63,7 +72,8 @@ def spans_of(text: Column, kind: Kind, number: int) -> Column:
         end = start + F.length(step["hit"])
         secret = F.regexp_extract(step["hit"], kind.pattern, kind.value)
         secret = F.regexp_replace(secret, kind.layout, "") if kind.layout else secret
-        span = F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"), F.sha2(secret, 256).alias("secret"))
+        span = F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"), F.sha2(secret, 256).alias("secret"),
+                        (looks_random(secret) & ~secret.rlike(kind.harmless) if kind.harmless else looks_random(secret)).alias("random"))
         found = F.when((F.length(step["hit"]) > 0) & (F.length(secret) >= kind.least), F.concat(done["spans"], F.array(span)))
         return F.struct(end.alias("at"), found.otherwise(done["spans"]).alias("spans"))
 
@@ -90,9 +100,10 @@ def ownership(found: DataFrame, repository_col: str, owner_col: str) -> DataFram
 
 def scan(docs: DataFrame, keep: Sequence[str] = ("doc_id",), text_col: str = "text", repository_col: str = "doc_id",
          owner_col: str = "source") -> DataFrame:
-    """Columns ``keep`` of every document, then spans (start, kind, end, secret), n_live, n_copied and examples.
+    """Columns ``keep`` of every document, then spans (start, kind, end, secret, random), n_live, n_copied and examples.
 
-    A secret that ``EXAMPLE_OWNERS`` or more owners have is a copied example; the others count as live.
+    A secret that ``EXAMPLE_OWNERS`` or more owners have is a copied example; of the others, those that look random
+    count as live. Placeholders and checksums are neither, but have spans.
     Rows without an owner belong to one unnamed owner. Every row is judged by its own spans, so ids may
     be missing or repeated. A null or empty text has no spans.
     """
@@ -104,8 +115,8 @@ def scan(docs: DataFrame, keep: Sequence[str] = ("doc_id",), text_col: str = "te
     candidates(named, ["kept", "repository", "owner"]).withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
     found = spark.read.parquet(folder)
     copied = ownership(found, "repository", "owner").select("secret", (F.col("n_owners") >= EXAMPLE_OWNERS).alias("copied"))
-    judged = (found.select("row", F.explode("spans.secret").alias("secret")).join(copied, "secret")
-              .groupBy("row").agg(F.count_if("copied").alias("n_copied"), F.count_if(~F.col("copied")).alias("n_live"),
+    judged = (found.select("row", F.explode("spans").alias("span")).select("row", "span.secret", "span.random").join(copied, "secret")
+              .groupBy("row").agg(F.count_if("copied").alias("n_copied"), F.count_if(~F.col("copied") & F.col("random")).alias("n_live"),
                                   F.collect_set(F.when(F.col("copied"), F.col("secret"))).alias("examples")))
     spans, n_live, n_copied, examples = (textmap.fresh_name(docs, n) for n in ("spans", "n_live", "n_copied", "examples"))
     return (found.select("row", "kept", "spans").join(judged, "row", "left")
@@ -121,7 +132,7 @@ def joined_spans(spans: Column) -> Column:
 
 
 def mask(text: Column, spans: Column, examples: Column) -> Column:
-    """``text`` with every span replaced: ``[secret]`` for live ones, ``[example secret]`` for copied ones."""
+    """``text`` with every span replaced: ``[example secret]`` for copied ones, ``[secret]`` for all others."""
     def add(done: Column, span: Column) -> Column:
         name = F.when(F.array_contains(examples, span["secret"]), "[example secret]").otherwise("[secret]")
         upto = F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))

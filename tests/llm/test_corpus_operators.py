@@ -187,7 +187,7 @@ def test_private_keys_are_taken_whole(spark):
     whole = [f"{begin}\n" + "\n".join(k) + f"\n{end}" for k in lines]
     fields = f"{begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n" + "\n".join(lines[3])
     texts = [f"a {whole[0]} b", f"a {whole[1]} b", f"a {whole[2]} b", *[f"a {begin}\\n" + "\\n".join(lines[3]) + f"\\n{end} b"] * 2, f"a {begin}\n" + "\r\n".join(lines[3]) + f"\n{end} b",
-             f"a {begin}\n" + "\n".join(lines[0]) + "\n\nNo end, but more text.", f"a {fields}\n", f"{begin} opens a key.", f"a {begin}\n{'Ab1/' * 20000}\n{end} b"]
+             f"a {begin}\n" + "\n".join(lines[0]) + "\n\nNo end, but more text.", f"a {fields}\n", f"{begin} opens a key.", f"a {begin}\n{''.join(rnd.choices('ABCDwxyz0189+/', k=80000))}\n{end} b"]
     found = secrets_scan.scan(document_rows(spark, texts))
     masked = secrets_scan.mask(F.col("text"), F.col("spans"), F.col("examples"))
     got = {r[0]: tuple(r)[1:] for r in found.join(document_rows(spark, texts).select("doc_id", "text"), "doc_id").select("doc_id", masked, "n_live", "n_copied").collect()}
@@ -195,6 +195,15 @@ def test_private_keys_are_taken_whole(spark):
                    6: ("a [secret]\n\nNo end, but more text.", 1, 0), 7: ("a [secret]\n", 1, 0), 8: (texts[8], 0, 0)}
 
 
+def test_only_random_looking_secrets_are_live(spark):
+    digest = hashlib.sha256(b"a file").hexdigest()
+    live = ["password = q7RkZ2vLx9", "AKIA" + "Q7RKZ2VLX9TB", f"api_key: {digest}", digest[:36]]  # made-up values
+    dull = ["password = changeme", "token: xxxxxxxx12", "secret=11111111", digest, digest[:32], "AKIA" + "X" * 16]
+    got = {r["doc_id"]: r for r in secrets_scan.scan(document_rows(spark, live + dull)).collect()}
+    assert [got[i]["n_live"] for i in range(len(live + dull))] == [1] * len(live) + [0] * len(dull)
+    assert all(r["spans"] and r["n_copied"] == 0 for r in got.values())
+
+
 def test_shards_are_exact_and_repeatable(spark):
     rows = document_rows(spark, [f"t{i}" for i in range(1003)]).select("doc_id", "text")
     got = sharding.shuffle_into_shards(rows, "doc_id", 8).collect()
