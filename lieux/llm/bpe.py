@@ -24,7 +24,7 @@ REMEMBERED = 500_000  # pieces kept by a worker before it starts afresh, and twi
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
     spare = iter(range(256, 512))
@@ -49,7 +49,7 @@ class Encoder(dict):
         self.word = regex.compile(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split"))
         self.marks = regex.compile("(" + "|".join(regex.escape(t) for t in self.special) + ")") if self.special else None
         self.space = regex.compile(f"[{WHITE_SPACE}]+")
-        letters = _byte_letters()
+        letters = byte_letters()
         self.inner, self.final = [self.vocab[c] for c in letters], [self.vocab[c + self.suffix] for c in letters]
 
     def merge(self, word: str) -> list[int]:

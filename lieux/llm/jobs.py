@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lieux.llm import bpe, decontamination, language_id, license_templates, near_duplicates, neighbours, secrets_scan, sharding, toxicity
+from lieux.llm import (bpe, decontamination, language_id, license_templates, near_duplicates, neighbours, phrases, secrets_scan,
+                       sharding, token_counts, toxicity)
 from lieux.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -72,12 +73,15 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicate_components(read(spark, folder, "documents"), n_words=4)
 
 
+def _count_of_kind(spans: str, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document, with how many are live or copied; a source owns its documents."""
     base = F.filter("spans", lambda s: s["kind"] < 3)
     return secrets_scan.scan(read(spark, folder, "documents")).withColumn("base", base).select(
-        "doc_id", *(F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k.name}")
-                    for i, k in enumerate(secrets_scan.KINDS[:3])),
+        "doc_id", *(_count_of_kind("base", i).alias(f"n_{k.name}") for i, k in enumerate(secrets_scan.KINDS[:3])),
         F.sha2(secrets_scan.joined_spans(F.col("base")), 256).alias("base_sha256"),
         secrets_scan.joined_spans(F.col("spans")).alias("spans"), "n_live", "n_copied")
 
@@ -95,3 +99,18 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth embedding."""
     vectors = read(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def document_phrases(spark: SparkSession, folder: str, best: int = 2000) -> DataFrame:
+    """The ``best`` phrases of every language whose words belong together, strongest first."""
+    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    found = phrases.mine_phrases(read(spark, folder, "documents"))
+    return (found.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= best)
+            .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
+
+
+def document_token_counts(spark: SparkSession, folder: str, limit: int = 2048) -> DataFrame:
+    """Bytes and tokens of every document, and whether its tokens exceed ``limit``."""
+    docs = read(spark, folder, "documents").select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    counted = token_counts.count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), ["doc_id", "n_bytes"])
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)

@@ -30,6 +30,10 @@ ALNUM = _fold(lambda b: b >= 128 or chr(b).isalnum())
 NON_SPACE = _fold(lambda b: b != 32 and not 9 <= b <= 13)
 NON_SPACE[0] = 1
 NON_SPACE[1] = 32
+# The same, but punctuation that ends a phrase separates words too.
+PHRASE = _fold(lambda b: b != 32 and not 9 <= b <= 13 and chr(b) not in ".,;:!?")
+PHRASE[0] = 1
+PHRASE[1] = 32
 
 
 def map_text(df: DataFrame, text_col: str, keep: list[str], fields: list[T.StructField],
