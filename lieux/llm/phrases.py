@@ -46,26 +46,38 @@ def _strings(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.Array
     return pa.LargeStringArray.from_buffers(len(begins), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[at])).cast(pa.string())
 
 
+def _read(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """Of the words of some texts: hash, text number, length, piece number; and their letters, each word with a space."""
+    hashes, bounds = textmap.words(data, offsets, textmap.PHRASE)
+    inside = textmap.PHRASE[data] != 0
+    goes_on = np.zeros(len(data) + 1, dtype=bool)  # whether the word before runs on into this byte
+    goes_on[1:-1] = inside[1:] & inside[:-1]
+    goes_on[offsets[1:]] = False
+    begins = np.flatnonzero(inside & ~goes_on[:-1])
+    lengths = np.flatnonzero(inside & ~goes_on[1:]) + 1 - begins
+    letters = np.ones(int(np.sum(lengths + 1)), dtype=bool)
+    letters[np.cumsum(lengths + 1) - 1] = False
+    text = np.full(len(letters), 0x20, dtype=np.uint8)
+    text[letters] = _LOWER[data[inside]]
+    return [hashes, np.repeat(np.arange(len(offsets) - 1), np.diff(bounds)), lengths, np.cumsum(_BREAK[data], dtype=np.int64)[begins], text]
+
+
 class _Words:
     """The words of some texts, and the texts rebuilt as lower-case words one space apart."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray):
-        self.hashes, bounds = textmap.words(data, offsets, textmap.PHRASE)
-        self.owner = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
-        self.seeds = seeds[self.owner]
-        inside = textmap.PHRASE[data] != 0
-        goes_on = np.zeros(len(data) + 1, dtype=bool)  # whether the word before runs on into this byte
-        goes_on[1:-1] = inside[1:] & inside[:-1]
-        goes_on[offsets[1:]] = False
-        begins = np.flatnonzero(inside & ~goes_on[:-1])
-        lengths = np.flatnonzero(inside & ~goes_on[1:]) + 1 - begins
+    def __init__(self, texts: pa.Array, langs: pa.Array):
+        coded = langs.dictionary_encode()
+        seeds = np.array([int.from_bytes(hashlib.blake2b(x.encode("utf-8"), digest_size=8).digest(), "little")
+                          for x in coded.dictionary.to_pylist()], dtype=np.uint64)
+        parts, at = [], 0
+        for data, offsets in textmap.pieces(texts):
+            parts.append(_read(data, offsets))
+            parts[-1][1] += at
+            at += len(offsets) - 1
+        self.hashes, self.owner, lengths, piece, self.text = (np.concatenate(x) for x in zip(*parts, strict=True))
+        self.seeds = seeds[coded.indices.to_numpy()][self.owner]
         self.ends = np.cumsum(lengths + 1) - 1
         self.begins = self.ends - lengths
-        letters = np.ones(int(self.ends[-1]) + 1 if len(begins) else 0, dtype=bool)
-        letters[self.ends] = False
-        self.text = np.full(len(letters), 0x20, dtype=np.uint8)
-        self.text[letters] = _LOWER[data[inside]]
-        piece = np.cumsum(_BREAK[data], dtype=np.int64)[begins]
         # Whether the next word follows in the same piece of the same text.
         self.runs_on = (piece[1:] == piece[:-1]) & (self.owner[1:] == self.owner[:-1])
 
@@ -107,54 +119,59 @@ def _stripes(words: _Words, langs: pa.Array, n: int, marks: np.ndarray | None) -
     counts = np.diff(new, append=len(at))
     at, whole, prefix = at[new], whole[new], prefix[new]
     stripe = np.flatnonzero(np.diff(prefix, prepend=~prefix[:1]))
-    followers = pa.StructArray.from_arrays(
-        [words.strings(at + n - 1, at + n - 1), pa.array((whole >> np.uint64(64 - MARKS)).astype(np.int32)), pa.array(counts)],
-        names=["word", "mark", "count"])
+    followers = pa.StructArray.from_arrays([words.strings(at + n - 1, at + n - 1), pa.array(counts)], names=["word", "count"])
     return [langs.take(pa.array(words.owner[at[stripe]])), words.strings(at[stripe], at[stripe] + n - 2),
             pa.ListArray.from_arrays(pa.array(np.append(stripe, len(at)).astype(np.int32)), followers)]
 
 
-def _mark_bits(entries: DataFrame) -> np.ndarray:
-    """The bit map, 64 marks to a number, in which the phrases of ``entries`` are marked."""
-    bits = np.zeros(1 << MARKS - 6, dtype=np.uint64)
-    filled = (entries.groupBy(F.shiftright("mark", 6).alias("at"))
+def _totals(words: _Words, langs: pa.Array) -> list[pa.Array]:
+    """Stripes of the empty prefix that count all words of a language under the empty word."""
+    found = pa.table({"lang": langs.take(pa.array(words.owner))}).group_by("lang").aggregate([([], "count_all")])
+    none = pa.array([""] * len(found), pa.string())
+    alone = pa.StructArray.from_arrays([none, found["count_all"].combine_chunks()], names=["word", "count"])
+    return [found["lang"].combine_chunks(), none, pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32)), alone)]
+
+
+def _mark_bits(entries: DataFrame, n: int) -> np.ndarray:
+    """The bit map, 64 marks to a number, in which the phrases of ``n`` words in ``entries`` are marked."""
+
+    def marks(batches):
+        for batch in batches:
+            if batch.num_rows:
+                hashes = _Words(batch.column(0), batch.column(1)).phrases(n)[1]
+                yield pa.RecordBatch.from_arrays([pa.array((hashes >> np.uint64(64 - MARKS)).astype(np.int32))], names=["mark"])
+
+    phrase = F.ltrim(F.concat("prefix", F.lit(" "), "word"))
+    filled = (entries.select(phrase, "lang").mapInArrow(marks, "mark int").groupBy(F.shiftright("mark", 6).alias("at"))
               .agg(F.bit_or(F.expr("shiftleft(1L, mark & 63)")).alias("bits")).toArrow())
+    bits = np.zeros(1 << MARKS - 6, dtype=np.uint64)
     bits[filled["at"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
     return bits
 
 
 def merged_stripes(texts: DataFrame, n: int, shorter: DataFrame | None, least: int) -> DataFrame:
-    """Entries (lang, prefix, word, mark, count) of stripes whose prefixes have ``n - 1`` words, if ``least`` or more.
+    """Entries (prefix, word, lang, count) of stripes whose prefixes have ``n - 1`` words, if ``least`` or more.
 
     ``texts`` has text and lang; ``shorter`` holds the entries for phrases one word shorter. The stripes of
     the empty prefix also count all words of a language, under the empty word and however few.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(None if shorter is None else _mark_bits(shorter))
-
-    def totals(words: _Words, langs: pa.Array) -> list[pa.Array]:
-        counts = pa.table({"lang": langs.take(pa.array(words.owner))}).group_by("lang").aggregate([([], "count_all")])
-        found, size = counts["lang"].combine_chunks(), len(counts)
-        alone = pa.StructArray.from_arrays(
-            [pa.array([""] * size), pa.array(np.zeros(size, np.int32)), counts["count_all"].combine_chunks()], names=["word", "mark", "count"])
-        return [found, pa.array([""] * size), pa.ListArray.from_arrays(pa.array(np.arange(size + 1, dtype=np.int32)), alone)]
+    shared = texts.sparkSession.sparkContext.broadcast(None if shorter is None else _mark_bits(shorter, n - 1))
 
     def build(batches):
-        for batch in batches:
-            langs = batch.column(1).dictionary_encode()
-            seeds = np.array([int.from_bytes(hashlib.blake2b(x.encode("utf-8"), digest_size=8).digest(), "little")
-                              for x in langs.dictionary.to_pylist()], dtype=np.uint64)
-            seeds, at = seeds[langs.indices.to_numpy()], 0
-            for data, offsets in textmap.pieces(batch.column(0), SLICE_BYTES):
-                here = batch.column(1).slice(at, len(offsets) - 1)
-                words = _Words(data, offsets, seeds[at:at + len(here)])
-                at += len(here)
+        for whole in batches:
+            for batch in textmap.sliced(whole, 0, SLICE_BYTES):
+                words, langs = _Words(batch.column(0), batch.column(1)), batch.column(1)
                 if len(words.hashes):
-                    for columns in [_stripes(words, here, n, shared.value), *([totals(words, here)] if n == 1 else [])]:
+                    for columns in [_stripes(words, langs, n, shared.value), *([_totals(words, langs)] if n == 1 else [])]:
                         yield pa.RecordBatch.from_arrays(columns, names=["lang", "prefix", "followers"])
 
-    built = texts.mapInArrow(build, "lang string, prefix string, followers array<struct<word: string, mark: int, count: bigint>>")
-    return (built.select("lang", "prefix", F.inline("followers")).groupBy("lang", "prefix", "word", "mark")
-            .agg(F.sum("count").alias("count")).where((F.col("count") >= least) | (F.col("word") == "")))
+    built = texts.mapInArrow(build, "lang string, prefix string, followers array<struct<word: string, count: bigint>>")
+    # Shuffled as one short text: neither prefixes nor words hold a line end.
+    entry = F.concat_ws("\n", "prefix", "word", "lang").alias("entry")
+    parts = F.split("entry", "\n", 3)
+    return (built.select("lang", "prefix", F.inline("followers")).groupBy(entry).agg(F.sum("count").alias("count"))
+            .select(*(parts[i].alias(c) for i, c in enumerate(("prefix", "word", "lang"))), "count")
+            .where((F.col("count") >= least) | (F.col("word") == "")))
 
 
 def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = 30, covered_percent: int = 80) -> DataFrame:
