@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lieux.functions.geo import EARTH_RADIUS_KM, haversine_km
+from lieux.operators import near
 from lieux.operators.dimensions import broadcast_if_small
 
 KM_PER_DEG_LAT = math.pi * EARTH_RADIUS_KM / 180.0
@@ -69,75 +70,12 @@ def radius_join(zones: DataFrame, points: DataFrame, zone_key: str = "zone_id",
             .drop("_cr", "_cc", "_zlat", "_zlon", "_r"))
 
 
-def _columns(row: Column, cell_deg: float) -> Column:
-    """Cells in a grid row: fewer towards the poles, so that all cells are about as wide as high."""
-    edge = F.least(F.abs(row * cell_deg), F.abs((row + 1) * cell_deg))
-    return F.greatest(F.lit(1), F.floor(360.0 / cell_deg * F.cos(F.radians(F.least(edge, F.lit(90.0)))))).cast("int")
-
-
-def _even_column(lon: Column, row: Column, cell_deg: float) -> Column:
-    """Column of a longitude in its row; unwrapped longitudes give columns beyond the row's ends."""
-    return F.floor((lon + 180.0) / 360.0 * _columns(row, cell_deg)).cast("int")
-
-
-def _cell_radius_km(row: Column, cell_deg: float) -> Column:
-    """Upper bound of the distance from a cell's centre to any point of the cell."""
-    edge = F.least(F.abs(row * cell_deg), F.abs((row + 1) * cell_deg))
-    half_lat_km = F.lit(cell_deg / 2 * KM_PER_DEG_LAT)
-    half_lon_km = 180.0 / _columns(row, cell_deg) * KM_PER_DEG_LAT * F.cos(F.radians(F.least(edge, F.lit(90.0))))
-    return F.sqrt(half_lat_km * half_lat_km + half_lon_km * half_lon_km) * 1.01 + 1e-9
-
-
 def radius_counts(points: DataFrame, radius_km: float = 10.0, key: str = "external_id",
-                  lat: str = "latitude", lon: str = "longitude", cell_deg: float = 0.01) -> DataFrame:
-    """For each located point, the number of points within ``radius_km`` (itself included).
-
-    Points are folded into small cells first. A pair of cells whose every pair of
-    points is surely within the radius contributes its count directly, a pair
-    surely beyond it contributes nothing, and only pairs of cells straddling the
-    radius compare individual points. Dense centres therefore cost per cell,
-    not per pair of points, and the result is exact.
-    """
-    pts = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(key, lat, lon)
-    pts = pts.withColumn("_cr", F.floor(F.col(lat) / cell_deg).cast("int")).withColumn(
-        "_cc", F.pmod(_even_column(F.col(lon), F.col("_cr"), cell_deg), _columns(F.col("_cr"), cell_deg)))
-    cells = pts.groupBy("_cr", "_cc").agg(F.count(F.lit(1)).alias("_n"))
-    cells = cells.withColumns({
-        "_clat": (F.col("_cr") + 0.5) * cell_deg,
-        "_clon": (F.col("_cc") + 0.5) * 360.0 / _columns(F.col("_cr"), cell_deg) - 180.0,
-        "_crad": _cell_radius_km(F.col("_cr"), cell_deg),
-    })
-    reach = F.lit(radius_km) + F.col("_crad") * 2
-    dlat = reach / KM_PER_DEG_LAT
-    far = F.abs("_clat") + dlat  # at the pole a circle touches every column
-    dlon = F.when(far >= 90.0, 180.0).otherwise(F.least(F.lit(180.0), dlat / F.cos(F.radians(far))))
-    probes = cells.select(F.col("_cr").alias("_ar"), F.col("_cc").alias("_ac"), F.col("_clat").alias("_alat"),
-                          F.col("_clon").alias("_alon"), F.col("_crad").alias("_arad"), dlon.alias("_dlon"),
-                          F.explode(F.sequence(F.floor((F.col("_clat") - dlat) / cell_deg).cast("int"),
-                                               F.floor((F.col("_clat") + dlat) / cell_deg).cast("int"))).alias("_cr"))
-    n = _columns(F.col("_cr"), cell_deg)
-    first = _even_column(F.col("_alon") - F.col("_dlon"), F.col("_cr"), cell_deg)
-    last = F.least(_even_column(F.col("_alon") + F.col("_dlon"), F.col("_cr"), cell_deg), first + n - 1)
-    probes = probes.withColumn("_cc", F.explode(F.sequence(first, last))).withColumn("_cc", F.pmod("_cc", n)).drop("_dlon")
-    pairs = probes.join(cells, ["_cr", "_cc"], "inner")
-    dc = haversine_km(F.col("_alat"), F.col("_alon"), F.col("_clat"), F.col("_clon"))
-    slack = F.col("_arad") + F.col("_crad")
-    pairs = pairs.withColumn("_kind", F.when(dc + slack <= radius_km - MARGIN_KM, "inside")
-                             .when(dc - slack > radius_km + MARGIN_KM, "outside").otherwise("edge"))
-    inside = (pairs.where(F.col("_kind") == "inside").groupBy("_ar", "_ac")
-              .agg(F.sum("_n").alias("_inside_n")))
-    edges = pairs.where(F.col("_kind") == "edge").select("_ar", "_ac", F.col("_cr").alias("_br"),
-                                                         F.col("_cc").alias("_bc"))
-    a = pts.select(key, F.col(lat).alias("_lat"), F.col(lon).alias("_lon"),
-                   F.col("_cr").alias("_ar"), F.col("_cc").alias("_ac"))
-    b = pts.select(F.col(lat).alias("_blat"), F.col(lon).alias("_blon"),
-                   F.col("_cr").alias("_br"), F.col("_cc").alias("_bc"))
-    edge_hits = (a.join(edges, ["_ar", "_ac"]).join(b, ["_br", "_bc"])
-                 .where(haversine_km(F.col("_lat"), F.col("_lon"), F.col("_blat"), F.col("_blon")) <= radius_km)
-                 .groupBy(key).agg(F.count(F.lit(1)).alias("_edge_n")))
-    out = a.join(inside, ["_ar", "_ac"], "left").join(edge_hits, key, "left")
-    return out.select(key, (F.coalesce("_inside_n", F.lit(0)) + F.coalesce("_edge_n", F.lit(0))).cast("long")
-                      .alias("n_within"))
+                  lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+    """For each located point, the number of points within ``radius_km`` (itself included)."""
+    pts = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(key, F.col(lat).alias("lat"), F.col(lon).alias("lon"))
+    counts = near.neighbour_counts(near.spots(pts, radius_km, "lat", "lon"), radius_km)
+    return pts.join(counts, ["lat", "lon"]).select(key, "n_within")
 
 
 def territory_circles(territories: DataFrame, radius_km: float = 10.0) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lieux.functions import jsonfields as J
-from lieux.operators import catalog, extract, links
+from lieux.operators import catalog, extract, links, places
 from lieux.operators.quality import DEFAULT_AS_OF
 from lieux.plans.features import features
+from lieux.plans.sources import osm_pois
 from lieux.session import job_dir
 from lieux.sources.tables import read_table, write_table
 
@@ -128,6 +129,19 @@ def catalog_stats(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.catalog_stats(snapshot(spark, folder), read_table(spark, folder, "territories"))
 
 
+def merge_poi_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog and map POIs as one list of places: records of one place share its id."""
+    columns = ["name", "latitude", "longitude"]
+    listed = snapshot(spark, folder).select(F.lit("catalog").alias("source"), F.col("external_id").alias("record_id"), *columns)
+    mapped = osm_pois(spark, folder).select(F.lit("map").alias("source"), F.col("id").alias("record_id"), *columns)
+    return places.merge_sources(listed.unionByName(mapped))
+
+
+def poi_density_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense tourist areas of any shape, as clusters of neighbouring POIs."""
+    return places.density_clusters(snapshot(spark, folder))
+
+
 def categorize_pois(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_table(spark, folder, "raw_pois")
     types = J.get(J.parse("type"), "$", "array<string>")
