@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from lieux.operators.chat import REQUIRED_SLOTS
 from lieux.session import job_dir
 from lieux.sources.tables import read_stream
-from lieux.streaming.sinks import latest_version, run_to_completion, upsert_sink
+from lieux.streaming.sinks import append_changes, latest_rows, run_to_completion
 
 # The state function runs in Python workers; ship it by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -97,5 +97,5 @@ def chat_dialogue_stream(spark: SparkSession, folder: str) -> DataFrame:
     turns = read_stream(spark, folder, "chat_turns").withWatermark("ts", WATERMARK)
     out = turns.groupBy("session_id").applyInPandasWithState(
         _dialogue_fn, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
-    run_to_completion(out, upsert_sink(f"{base}/table", ["session_id", "turn"]), f"{base}/checkpoint")
-    return latest_version(spark, f"{base}/table").select("session_id", "turn", "intent", "action", "missing_slots")
+    run_to_completion(out, append_changes(f"{base}/table"), f"{base}/checkpoint")
+    return latest_rows(spark, f"{base}/table", ["session_id", "turn"]).select("session_id", "turn", "intent", "action", "missing_slots")

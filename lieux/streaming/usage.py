@@ -1,10 +1,7 @@
-"""Streaming partner-usage statistics over the request log.
+"""Partner-usage statistics kept up to date from the request log read as a stream.
 
-Requests are read as a file stream with a declared schema, de-duplicated by
-request id within the watermark and aggregated per tumbling UTC window. Each
-micro-batch's updated groups replace their rows in a versioned result table,
-so the final table equals the batch aggregate over the same log as long as no
-row is later than the watermark.
+A batch of requests is kept by day, and the days it touches are counted anew, so a request counts in its own
+hour and day however late it arrives, and a repeated one counts once.
 """
 
 from __future__ import annotations
@@ -16,45 +13,35 @@ from lieux.functions.timeparse import utc_date
 from lieux.operators import usage as usage_ops
 from lieux.session import job_dir
 from lieux.sources.tables import read_stream, read_table
-from lieux.streaming.sinks import latest_version, run_to_completion, upsert_sink
+from lieux.streaming.sinks import recount_days, run_to_completion
 
 WATERMARK = "1 day"
+COUNTS = {
+    "daily": lambda requests: usage_ops.daily_usage(usage_ops.distinct_requests(requests)),
+    "hourly": lambda requests: usage_ops.hourly_usage(usage_ops.distinct_requests(requests)).withColumn("day", utc_date(F.col("hour"))),
+}
 
 
-def _requests(spark: SparkSession, folder: str) -> DataFrame:
-    stream = read_stream(spark, folder, "api_usage").withWatermark("ts", WATERMARK)
-    return stream.dropDuplicatesWithinWatermark(["request_id"])
+def keep_usage(requests: DataFrame, base: str) -> None:
+    """Bring the tables ``daily`` and ``hourly`` below ``base`` up to date with all ``requests`` that have arrived.
 
+    The watermark drops nothing: it shows in the query's progress how far the log has come.
+    """
+    stamped = requests.withWatermark("ts", WATERMARK).withColumn("day", utc_date(F.col("ts")))
+    run_to_completion(stamped, recount_days(base, COUNTS), f"{base}/checkpoint", "append")
 
-def _windowed(requests: DataFrame, keys: list[str], width: str) -> DataFrame:
-    return requests.groupBy(*keys, F.window("ts", width).alias("w")).agg(
-        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status_code") >= 400).alias("errors"),
-        F.sum("response_time_ms").alias("_lat_sum"), F.count("response_time_ms").alias("_lat_n"))
 
-
-def daily_usage_stream(spark: SparkSession, folder: str) -> str:
-    """Run the daily per-partner, per-endpoint stream to completion; returns the result folder."""
-    base = job_dir(spark, "usage_daily_stream", folder)
-    agg = _windowed(_requests(spark, folder), ["partner_id", "endpoint"], "1 day").withColumn("wstart", F.col("w.start")).drop("w")
-    run_to_completion(agg, upsert_sink(f"{base}/table", ["partner_id", "endpoint", "wstart"]), f"{base}/checkpoint")
-    return f"{base}/table"
+def _kept(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    base = job_dir(spark, "usage_stream", folder)
+    keep_usage(read_stream(spark, folder, "api_usage"), base)
+    return spark.read.parquet(f"{base}/{table}")
 
 
 def api_usage_stream_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per partner, endpoint and UTC day: requests, errors, error rate and mean latency, from the stream."""
-    table = latest_version(spark, daily_usage_stream(spark, folder))
-    return table.select("partner_id", "endpoint", utc_date(F.col("wstart")).alias("day"), "requests", "errors",
-                        (F.col("errors") / F.col("requests")).alias("error_rate"),
-                        F.try_divide(F.col("_lat_sum").cast("double"), F.col("_lat_n")).alias("mean_latency_ms"))
+    return _kept(spark, folder, "daily").select("partner_id", "endpoint", "day", "requests", "errors", "error_rate", "mean_latency_ms")
 
 
 def usage_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly per-partner counts from the stream, checked against tier limits."""
-    base = job_dir(spark, "usage_hourly_stream", folder)
-    agg = _windowed(_requests(spark, folder), ["partner_id"], "1 hour").withColumn("hour", F.col("w.start")).drop("w")
-    run_to_completion(agg, upsert_sink(f"{base}/table", ["partner_id", "hour"]), f"{base}/checkpoint")
-    hourly = latest_version(spark, f"{base}/table").select(
-        "partner_id", "hour", "requests",
-        F.try_divide(F.col("_lat_sum").cast("double"), F.col("_lat_n")).alias("mean_latency_ms"),
-        (F.col("errors") / F.col("requests")).alias("error_share"))
-    return usage_ops.usage_alerts(hourly, read_table(spark, folder, "partners"))
+    return usage_ops.usage_alerts(_kept(spark, folder, "hourly").drop("day"), read_table(spark, folder, "partners"))

@@ -1,10 +1,12 @@
 """Streaming jobs end with the same table as their batch forms, and restarts add nothing."""
 
+import datetime
+
 import pandas as pd
 
 from lieux.operators import sessions, usage
 from lieux.operators.chat import dialogue_progress
-from lieux.sources.tables import read_table
+from lieux.sources.tables import SCHEMAS, read_table
 from lieux.streaming import dialogue as dialogue_streams
 from lieux.streaming import sessions as session_streams
 from lieux.streaming import usage as usage_streams
@@ -38,3 +40,33 @@ def test_dialogue_stream_equals_batch(spark, small):
     cols = ["session_id", "turn", "intent", "action", "missing_slots"]
     pd.testing.assert_frame_equal(frame(dialogue_streams.chat_dialogue_stream(spark, small), cols),
                                   frame(dialogue_progress(read_table(spark, small, "chat_turns")), cols))
+
+
+def test_rows_that_arrive_days_late_count(spark, tmp_path):
+    """Old rows land in a second run; both the tables and the live contexts equal those of a batch over everything."""
+    start = datetime.datetime(2024, 3, 1, tzinfo=datetime.UTC)
+
+    def at(hours):
+        return start + datetime.timedelta(hours=hours)
+    writes = [[("u1", "a", at(0), "set", {"current_step": "x", "profile": "p"}), ("u1", "a", at(30), "set", {"budget": "1"}),
+               ("u2", None, at(1), "set", {"language": "fr"}), ("u3", "a", at(400), "touch", None)],
+              [("u1", "a", at(15), "touch", None), ("u2", None, at(0.5), "clear", None), ("u2", None, at(401), "touch", None),
+               ("u4", "b", at(2), "set", {"current_step": "completed"})],
+              [("u1", "a", at(402), "set", {"budget": "2"}), ("u3", "a", at(2), "set", {"dates": "d"})]]
+    requests = [[(1, at(0), "p", "/pois", "t", 200, 10, None), (1, at(0), "p", "/pois", "t", 200, 10, None), (2, at(90), "p", "/pois", "t", 500, None, "e")],
+                [(3, at(1), "p", "/pois", "t", 404, 30, "e"), (2, at(90), "p", "/pois", "t", 500, None, "e"), (4, at(25), "q", "/chat", None, 200, 5, None)], []]
+    log, usage_log = str(tmp_path / "session_updates"), str(tmp_path / "api_usage")
+    for new_writes, new_requests in zip(writes, requests, strict=True):
+        spark.createDataFrame(new_writes, SCHEMAS["session_updates"]).coalesce(1).write.mode("append").parquet(log)
+        spark.createDataFrame(new_requests, SCHEMAS["api_usage"]).coalesce(1).write.mode("append").parquet(usage_log)
+        arriving = spark.readStream.schema(SCHEMAS["session_updates"]).parquet(log)
+        session_streams.keep_sessions(arriving, str(tmp_path / "sessions"))
+        session_streams.keep_states(arriving, str(tmp_path / "states"))
+        usage_streams.keep_usage(spark.readStream.schema(SCHEMAS["api_usage"]).parquet(usage_log), str(tmp_path / "usage"))
+        updates, reqs = spark.read.parquet(log), usage.distinct_requests(spark.read.parquet(usage_log))
+        cols = ["user_id", "territory_slug", "start", "end", "writes"]
+        pd.testing.assert_frame_equal(frame(session_streams.kept_sessions(spark, str(tmp_path / "sessions")), cols), frame(sessions.sessionize(updates), cols))
+        cols = ["user_id", "territory_slug", "last_ts", "active", "context"]
+        pd.testing.assert_frame_equal(frame(session_streams.kept_states(spark, str(tmp_path / "states")), cols), frame(sessions.session_state(updates), cols))
+        for table, batch in (("daily", usage.daily_usage(reqs)), ("hourly", usage.hourly_usage(reqs))):
+            pd.testing.assert_frame_equal(frame(spark.read.parquet(str(tmp_path / "usage" / table)), batch.columns), frame(batch, batch.columns))
