@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lieux.functions import jsonfields as J
 from lieux.operators.dimensions import box_join
 from lieux.operators.extract import extract_fields, first_locality_of
+from lieux.operators.links import fill_links
 
 SNAPSHOT_COLUMNS = ["external_id", "name", "description", "type", "latitude", "longitude",
                     "last_update", "territory_id"]
@@ -70,7 +71,7 @@ def upsert_pois(target: DataFrame | None, incoming: DataFrame, territories: Data
 def read_latest_snapshot(spark: SparkSession, base: str) -> DataFrame | None:
     """The newest complete ``version=N`` snapshot below ``base``, or None when there is none."""
     try:
-        versions = spark.read.parquet(base)
+        versions = spark.read.option("mergeSchema", True).parquet(base)  # later versions may have more columns
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
@@ -94,6 +95,46 @@ def write_snapshot(spark: SparkSession, df: DataFrame, base: str) -> str:
     return path
 
 
+def refresh_snapshot(spark: SparkSession, base: str, delivery: DataFrame, number: int, territories: DataFrame,
+                     dry_run: bool = False) -> DataFrame:
+    """Merge a delivery of ``catalog_rows`` into the snapshot below ``base`` and link the POIs that lack map links.
+
+    Writes the next version of the snapshot and, beside it, how many links were due, made and not possible. Returns
+    that report. A dry run returns it too and writes nothing.
+    """
+    merged = fill_links(upsert_pois(read_latest_snapshot(spark, base), delivery, territories), number)
+    if dry_run:
+        return link_report(merged, number)
+    path = write_snapshot(spark, merged, base)
+    report = link_report(spark.read.parquet(path), number)
+    report.write.mode("append").parquet(f"{base}-reports")
+    return report
+
+
+def link_report(pois: DataFrame, number: int) -> DataFrame:
+    return pois.agg(F.lit(number).alias("delivery"), F.count("linked").alias("processed"), F.count_if("linked").alias("succeeded"),
+                    F.count_if(~F.col("linked")).alias("failed"))
+
+
+def change_log(versions: DataFrame) -> DataFrame:
+    """(uuid, page, pos, changed, lost) of every version of an object that differs from the one before it.
+
+    ``versions`` has uuid, page, pos (their order), name, description, type, latitude, longitude and last_update; rows
+    equal in page and pos count once. ``changed`` names the fields that differ, ``lost`` those that became null.
+    """
+    fields = {"name": F.col("name"), "description": F.col("description"), "type": F.col("type"),
+              "point": F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(), F.struct("latitude", "longitude")),
+              "last_update": F.col("last_update")}
+    in_order = Window.partitionBy("uuid").orderBy("page", "pos")
+    rows = versions.dropDuplicates(["page", "pos"]).select("uuid", "page", "pos", F.struct(*(c.alias(n) for n, c in fields.items())).alias("now"))
+    pairs = rows.withColumn("before", F.lag("now").over(in_order)).where("before is not null")
+
+    def named(differs) -> Column:
+        return F.array_compact(F.array(*(F.when(differs(F.col(f"before.{n}"), F.col(f"now.{n}")), n) for n in fields)))
+    return pairs.select("uuid", "page", "pos", named(lambda a, b: ~a.eqNullSafe(b)).alias("changed"),
+                        named(lambda a, b: a.isNotNull() & b.isNull()).alias("lost")).where(F.size("changed") > 0)
+
+
 def select_pois(pois: DataFrame, territory: str | None = None, type_: str | None = None,
                 id_: str | None = None, limit: int = 10) -> DataFrame:
     """Active POIs of a territory (and optional exact type), or one POI by id, in id order."""

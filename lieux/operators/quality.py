@@ -49,8 +49,8 @@ def completeness_expr() -> Column:
 
 def richness_expr() -> Column:
     length_pts = F.least(F.col("description_length") / F.lit(20.0), F.lit(10.0))
-    distinct_words = F.size(F.array_distinct(F.transform(tokens(F.col("description")), F.lower)))
-    words_pts = F.when(distinct_words < 5, F.lit(0.0)).otherwise(F.least(distinct_words / F.lit(10.0), F.lit(10.0)))
+    words = tokens(F.lower("description"))
+    words_pts = F.when(F.size(words) < 5, F.lit(0.0)).otherwise(F.least(F.size(F.array_distinct(words)) / F.lit(10.0), F.lit(10.0)))
     langs = F.col("nb_languages")
     lang_pts = F.when(langs == 1, 1).when(langs == 2, 3).otherwise(5)
     channels = F.col("has_email") + F.col("has_phone") + F.col("has_website")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,11 +92,12 @@ def _links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def map_link_enrichment(spark: SparkSession, folder: str, dry_run: bool = False) -> DataFrame:
-    """Build links for POIs lacking valid ones, merge the good ones into the snapshot and report.
+    """Build links for POIs lacking valid ones, put the good ones into the next version of the snapshot and report.
 
-    A dry run computes the links and the report but writes nothing.
+    A dry run computes the links but writes nothing.
     """
-    pois = snapshot(spark, folder)
+    base = job_dir(spark, "poi_snapshot", folder)
+    pois = build_snapshot(spark, folder) if dry_run else snapshot(spark, folder)
     todo = pois.join(catalog.needs_links(pois.withColumns({
         "gmaps_url": F.lit(None).cast("string"), "apple_url": F.lit(None).cast("string")}),
         force=False, limit=None).select("external_id"), "external_id", "left_semi")
@@ -104,12 +106,35 @@ def map_link_enrichment(spark: SparkSession, folder: str, dry_run: bool = False)
         out = job_dir(spark, "map_links", folder)
         write_table(result, f"{out}/links")
         written = spark.read.parquet(f"{out}/links")
-        write_table(links.apply_link_updates(pois, written, DEFAULT_AS_OF), f"{out}/pois_with_links")
+        current = catalog.read_latest_snapshot(spark, base)
+        catalog.write_snapshot(spark, links.apply_link_updates(pois if current is None else current, written, DEFAULT_AS_OF), base)
         write_table(links.enrichment_report(written), f"{out}/report")
         return written
     return result
 
 
+def deliveries(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The catalog as two deliveries: the first version of half of the objects, then everything else."""
+    first = raw.where(F.col("uuid").rlike("^[0-7]")).groupBy("uuid").agg(F.min(F.struct("page", "pos")).alias("at")).select("uuid", "at.*")
+    keys = ["uuid", "page", "pos"]
+    return raw.join(first, keys, "left_semi"), raw.join(first, keys, "left_anti")
+
+
+def catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge two deliveries of the catalog into a new snapshot that keeps the map links it has."""
+    base = f"{job_dir(spark, 'catalog_refresh', folder)}/{uuid.uuid4().hex}"
+    territories = read_table(spark, folder, "territories")
+    for number, delivery in enumerate(deliveries(read_table(spark, folder, "raw_pois")), 1):
+        catalog.refresh_snapshot(spark, base, catalog.catalog_rows(delivery), number, territories)
+    return catalog.read_latest_snapshot(spark, base).select(
+        "external_id", "name", "description", "type", "latitude", "longitude", "last_update", "gmaps_url", "apple_url", "links_from")
+
+
+def catalog_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed, and what got lost, between successive versions of each catalog object."""
+    return catalog.change_log(catalog.catalog_rows(read_table(spark, folder, "raw_pois")).withColumnRenamed("external_id", "uuid"))
+
+
 def pois_needing_links(spark: SparkSession, folder: str) -> DataFrame:
     pois = snapshot(spark, folder)
     with_links = pois.join(_links(spark, folder).select("external_id", "gmaps_url", "apple_url"),

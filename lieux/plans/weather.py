@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lieux.operators import weather
+from lieux.operators import local_time, weather
 from lieux.sources.tables import read_table
 
 
@@ -79,3 +79,19 @@ def weather_advice(spark: SparkSession, folder: str, as_of: tuple[str, int] = AD
     ahead = weather.short_term_outlook(hourly.where(F.col("date").between(day, F.date_add(day, 1))))
     outlook = ahead.where(F.col("start") == start)
     return weather.weather_advice(users, conditions, outlook)
+
+
+def weather_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates and time zone of every location that a weather table or a planned activity names."""
+    return local_time.weather_locations(*(read_table(spark, folder, t) for t in (
+        "weather_locations", "weather_daily", "weather_hourly", "planned_activities")))
+
+
+def outdoor_windows(spark: SparkSession, folder: str) -> DataFrame:
+    return local_time.outdoor_windows(classify_conditions(spark, folder), weather_locations(spark, folder)).select(
+        "location_id", "local_date", "start", "hours")
+
+
+def weather_alert_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    return local_time.alert_schedule(weather_activity_conflicts(spark, folder), read_table(spark, folder, "planned_activities"),
+                                     weather_locations(spark, folder))

@@ -82,6 +82,10 @@ SCHEMAS: dict[str, T.StructType] = {
             "precipitation_probability_max", "windspeed_10m_max", "sunshine_duration")],
         T.StructField("weather_code", T.IntegerType()),
     ]),
+    "weather_locations": T.StructType([
+        T.StructField("location_id", T.LongType()), T.StructField("latitude", _D), T.StructField("longitude", _D),
+        T.StructField("timezone", T.StringType()),
+    ]),
     "weather_hourly": T.StructType([
         T.StructField("location_id", T.LongType()), T.StructField("date", T.DateType()),
         T.StructField("hour", T.IntegerType()),
