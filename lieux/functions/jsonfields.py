@@ -10,16 +10,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-
 def parse(col: str | Column) -> Column:
     """JSON text to VARIANT; invalid JSON gives null, and so does text after the first value.
 
-    The parser stops at the end of a value. Read as the first of two list
-    elements, a value counts only where the second follows it at once.
+    The parser stops at the end of a value. Read as the first of two list elements, a value counts only where the
+    second, a hash of the text that the text itself cannot hold, follows it at once.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), F.col(col) if isinstance(col, str) else col, F.lit(",0]")))
-    whole = get(pair, "$[1]").isNotNull() & get(pair, "$[2]").isNull()
-    return F.when(whole, get(pair, "$[0]"))
+    text = F.col(col) if isinstance(col, str) else col
+    mark = F.xxhash64(text).cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")))
+    return F.when(get(pair, "$[1]", "string") == mark, get(pair, "$[0]"))
 
 
 def get(v: Column, path: str, type_: str = "variant") -> Column:

@@ -29,14 +29,14 @@ def language_count_of(label_v: Column) -> Column:
             .otherwise(F.lit(1))).cast("int")
 
 
-def _geo_value(loc: Column, axis: str) -> Column:
-    return J.numeric_truthy_value(J.get(loc, f"$.geo.{axis}"))
+def _geo_value(loc: Column, axis: str, prefix: str = "") -> Column:
+    return J.numeric_truthy_value(J.get(loc, f'$["{prefix}geo"]["{prefix}{axis}"]'))
 
 
-def first_location_of(located_v: Column) -> Column:
-    """(latitude, longitude) of the first location whose coordinates are both usable."""
+def first_location_of(located_v: Column, prefix: str = "") -> Column:
+    """(latitude, longitude) of the first location whose coordinates, under keys with ``prefix``, are both usable."""
     points = F.transform(J.as_array(located_v), lambda x: F.struct(
-        _geo_value(x, "latitude").alias("lat"), _geo_value(x, "longitude").alias("lon")))
+        _geo_value(x, "latitude", prefix).alias("lat"), _geo_value(x, "longitude", prefix).alias("lon")))
     good = F.filter(points, lambda p: p["lat"].isNotNull() & p["lon"].isNotNull())
     return F.try_element_at(good, F.lit(1))
 
@@ -101,3 +101,28 @@ def json_field_errors(raw: DataFrame, fields: tuple[str, ...] = JSON_FIELDS) ->
     """List, per row, the non-null fields whose text is not valid JSON (in field order)."""
     checks = [F.when(F.col(c).isNotNull() & J.parse(c).isNull(), F.lit(c)) for c in fields]
     return raw.withColumn("bad_fields", F.array_compact(F.array(*checks)))
+
+
+def exploration_reading(raw: DataFrame) -> DataFrame:
+    """(page, pos, type, description, latitude, longitude, differs): catalog fields as first explored, before the feature build.
+
+    The exploration takes the first specific type, also from a plain text; a description from the first element that
+    has a text or translations, in one more spelling; and points from prefixed keys only. ``differs`` names the fields
+    (type, description, point) that ``extract_fields`` reads otherwise.
+    """
+    df = parse_catalog(extract_fields(raw))
+    types = J.get(F.col("_v_type"), "$", "array<string>")
+    first_type = F.coalesce(F.get(F.filter(types, lambda t: ~t.isin(*GENERIC_TYPES)), F.lit(0)), F.get(types, F.lit(0)))
+    type_ = (F.when(J.as_array(F.col("_v_type")).isNotNull(), first_type)
+             .when(J.is_string(F.col("_v_type")), J.get(F.col("_v_type"), "$", "string")).otherwise(F.col("type")))
+    short = F.transform(J.as_array(F.col("_v_hasDescription")), lambda x: J.get(x, "$.shortDescription"))
+    told = F.get(F.filter(short, lambda v: F.schema_of_variant(v).startswith("OBJECT") | J.is_string(v)), F.lit(0))
+    translated = F.coalesce(*(F.nullif(J.get(told, f'$["{k}"]', "string"), F.lit("")) for k in ("fr", "@fr", "fr-FR")))
+    point = first_location_of(F.col("_v_isLocatedAt"), "schema:")
+    read = df.select("page", "pos", type_.alias("type"), F.when(J.is_string(told), J.get(told, "$", "string")).otherwise(translated).alias("description"),
+                     point["lat"].alias("latitude"), point["lon"].alias("longitude"),
+                     F.struct("type_main", F.col("description").alias("text"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon")).alias("built"))
+    same_point = F.col("latitude").eqNullSafe(F.col("built.lat")) & F.col("longitude").eqNullSafe(F.col("built.lon"))
+    differs = F.array_compact(F.array(F.when(~F.col("type").eqNullSafe(F.col("built.type_main")), "type"),
+                                      F.when(~F.col("description").eqNullSafe(F.col("built.text")), "description"), F.when(~same_point, "point")))
+    return read.withColumn("differs", differs).drop("built")

@@ -51,3 +51,7 @@ def water_body_resolve(spark: SparkSession, folder: str) -> DataFrame:
 
 def water_conditions(spark: SparkSession, folder: str) -> DataFrame:
     return chat.water_conditions(chat.resolve_water_bodies(_turns(spark, folder), _territories(spark, folder)))
+
+
+def swimming_advice(spark: SparkSession, folder: str) -> DataFrame:
+    return chat.swimming_advice(_turns(spark, folder), _territories(spark, folder))

@@ -110,3 +110,8 @@ def baseline_completeness(spark: SparkSession, folder: str) -> DataFrame:
 
 def poi_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.audit_pois(features(spark, folder))
+
+
+def notebook_field_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the first exploration of the catalog reads an object differently from the feature build."""
+    return extract.exploration_reading(read_table(spark, folder, "raw_pois"))
