@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lieux.operators.ranks import running_totals
+
 QUALITY_BANDS = [("low", 0.0, 40.0), ("medium", 40.0, 60.0), ("good", 60.0, 80.0), ("excellent", 80.0, None)]
 
 
@@ -25,13 +27,11 @@ def column_profile(df: DataFrame) -> DataFrame:
 def exact_quantiles(values: DataFrame, col: str, probs: list[float], key: str = "metric") -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics, per ``key`` group.
 
-    Rows are first folded into (value, count) pairs, so memory is bounded by the
-    number of distinct values rather than rows; the cumulative counts are then
-    found with a running sum over the sorted distinct values.
+    Rows are first folded into (value, count) pairs; their ranks are running totals
+    of the counts.
     """
     v = values.where(F.col(col).isNotNull()).groupBy(key, col).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(key).orderBy(col).rowsBetween(Window.unboundedPreceding, 0)
-    cum = v.withColumns({"_hi": F.sum("_n").over(w)}).withColumn("_lo", F.col("_hi") - F.col("_n"))
+    cum = running_totals(v, key, col, ["_n"]).withColumnRenamed("upto__n", "_hi").withColumn("_lo", F.col("_hi") - F.col("_n"))
     total = cum.groupBy(key).agg(F.max("_hi").alias("_total"))
     cum = cum.join(total, key)
     out = []
