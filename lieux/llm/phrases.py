@@ -166,12 +166,14 @@ def merged_stripes(texts: DataFrame, n: int, shorter: DataFrame | None, least: i
                         yield pa.RecordBatch.from_arrays(columns, names=["lang", "prefix", "followers"])
 
     built = texts.mapInArrow(build, "lang string, prefix string, followers array<struct<word: string, count: bigint>>")
-    # Shuffled as one short text: neither prefixes nor words hold a line end.
-    entry = F.concat_ws("\n", "prefix", "word", "lang").alias("entry")
-    parts = F.split("entry", "\n", 3)
+    # Shuffled as one short text that starts like its neighbours, which compresses well. Neither prefixes nor words hold a line end.
+    entry = F.concat_ws("\n", "lang", "prefix", "word").alias("entry")
+    front = F.expr("left(entry, length(entry) - length(word) - 1)")
     return (built.select("lang", "prefix", F.inline("followers")).groupBy(entry).agg(F.sum("count").alias("count"))
-            .select(*(parts[i].alias(c) for i, c in enumerate(("prefix", "word", "lang"))), "count")
-            .where((F.col("count") >= least) | (F.col("word") == "")))
+            .where((F.col("count") >= least) | F.endswith("entry", F.lit("\n")))
+            .withColumn("word", F.substring_index("entry", "\n", -1)).withColumn("front", front)
+            .withColumn("prefix", F.substring_index("front", "\n", -1))
+            .select("prefix", "word", F.expr("left(front, length(front) - length(prefix) - 1)").alias("lang"), "count"))
 
 
 def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = 30, covered_percent: int = 80) -> DataFrame:

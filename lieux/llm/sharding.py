@@ -16,15 +16,36 @@ from lieux.session import shared_dir
 PART_ROWS = 1_000_000
 
 
+def hypergeometric(random: np.random.Generator, good: int, bad: int, drawn: int) -> int:
+    """How many of ``drawn`` balls are good, drawn from ``good`` and ``bad`` ones without putting any back.
+
+    Works for any number of balls: chances follow from their ratios, outwards from the likeliest count. Counts more
+    than twelve standard deviations away are as good as impossible.
+    """
+    total = good + bad
+    likeliest = (drawn + 1) * (good + 1) // (total + 2)
+    reach = 30 + int(12 * (drawn * (good / max(total, 1)) * (bad / max(total, 1))) ** 0.5)
+    k = np.arange(max(0, drawn - bad, likeliest - reach), min(drawn, good, likeliest + reach) + 1)
+    at = k[:-1].astype(float)
+    steps = np.log((good - at) * (drawn - at)) - np.log((at + 1) * (bad - drawn + at + 1))
+    logs = np.concatenate([[0.0], np.cumsum(steps)])
+    chances = np.cumsum(np.exp(logs - logs.max()))
+    return int(k[np.searchsorted(chances, random.random() * chances[-1], "right")])
+
+
 def communication_matrix(parts: list[int], n_shards: int, seed: int) -> np.ndarray:
     """(parts, shards) counts of a uniform shuffle: rows add up to ``parts``, shards differ by one at most."""
     random = np.random.default_rng(seed)
     total = sum(parts)
-    room = np.array([total // n_shards + (j < total % n_shards) for j in range(n_shards)])
+    room = [total // n_shards + (j < total % n_shards) for j in range(n_shards)]
     out = np.zeros((len(parts), n_shards), dtype=np.int64)
-    for i, n in enumerate(parts):
-        out[i] = random.multivariate_hypergeometric(room, n, method="marginals")
-        room -= out[i]
+    for i, left in enumerate(parts):
+        rest = sum(room)
+        for j in range(n_shards):
+            rest -= room[j]
+            out[i, j] = sent = hypergeometric(random, room[j], rest, left)
+            room[j] -= sent
+            left -= sent
     return out
 
 
