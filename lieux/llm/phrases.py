@@ -27,7 +27,7 @@ from lieux.session import shared_dir
 
 LONGEST = 4
 MARKS = 27  # the bit map has 2**27 bits: 16 MB for the driver and each worker
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 _BREAK = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 
@@ -99,7 +99,8 @@ class _Words:
         begins = self.begins[first]
         lengths = np.where(last < first, 0, self.ends[last] - begins)
         offsets = np.concatenate([[0], np.cumsum(lengths)])
-        letters = self.text[np.arange(offsets[-1]) + np.repeat(begins - offsets[:-1], lengths)]
+        kind = np.int32 if max(offsets[-1], len(self.text)) < 1 << 31 else np.int64
+        letters = self.text[np.arange(offsets[-1], dtype=kind) + np.repeat((begins - offsets[:-1]).astype(kind), lengths)]
         return pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(letters))
 
 

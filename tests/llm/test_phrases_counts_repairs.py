@@ -40,7 +40,7 @@ def phrase_rows(rows, least, covered):
     return out
 
 
-@pytest.mark.parametrize("slice_bytes", [8 << 20, 40])
+@pytest.mark.parametrize("slice_bytes", [4 << 20, 40])
 def test_phrases_equal_brute_force(spark, monkeypatch, slice_bytes):
     monkeypatch.setattr(phrases, "SLICE_BYTES", slice_bytes)
     rnd = random.Random(2)
