@@ -13,15 +13,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     so long chains halve at each step. Labels are checkpointed, which keeps the plan short and lets
     the job go on after an executor is lost. Only counts reach the driver.
     """
-    links = edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct().checkpoint()
-    labels = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m")).select(
-        "node", F.least("node", "m").alias("component")).checkpoint()
+    ends = edges.where("a <> b").select(F.explode(F.array(*(F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x in "ab" for y in "ab"))).alias("e"))
+    links = ends.select("e.a", "e.b").distinct().checkpoint()  # both ways, and each node with itself
+    labels = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")).checkpoint()
     while True:
-        near = (links.join(labels, links.b == labels.node)
-                .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("m")))
-        nearer = labels.join(near, "node").select("node", F.least("component", "m").alias("via"), "component")
-        ends = labels.select(F.col("node").alias("via"), F.col("component").alias("end"))
-        stepped = nearer.join(ends, "via").select("node", F.least("via", "end").alias("next"), "component").checkpoint()
+        own = F.min(F.when(F.col("a") == F.col("b"), F.col("component"))).alias("component")
+        near = links.join(labels, links.b == labels.node).groupBy("a").agg(F.min("component").alias("via"), own)
+        stepped = (near.join(labels.toDF("via", "next"), "via")
+                   .select(F.col("a").alias("node"), "next", "component").checkpoint())
         labels = stepped.select("node", F.col("next").alias("component"))
         if stepped.where("next <> component").isEmpty():
             return labels

@@ -105,11 +105,13 @@ def _sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
     return out
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, n_words: int, percent: int) -> DataFrame:
-    """The (a, b) of ``pairs`` whose full shingle sets have ``percent`` or more of their union in common."""
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    both = (pairs.join(texts, pairs.a == texts.id).select("a", "b", F.col("text").alias("text_a"))
-            .join(texts, F.col("b") == texts.id).select("a", "b", "text_a", F.col("text").alias("text_b")))
+def confirmed(pairs: DataFrame, texts: DataFrame, n_words: int, percent: int, found: tuple[str, str] = ("a", "b")) -> DataFrame:
+    """Columns ``found`` of the ``pairs`` (a, b) whose full shingle sets have ``percent`` or more of their union in common.
+
+    ``texts``: id, text.
+    """
+    both = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+            .select(*found, "text_a", "text_b"))
 
     def run(batches):
         for batch in batches:
@@ -119,14 +121,13 @@ def confirmed(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, n_w
             for i, (x, y) in enumerate(zip(_sets(batch.column(2), n_words), _sets(batch.column(3), n_words), strict=True)):
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 shared[i] = 100 * common >= percent * (len(x) + len(y) - common)
-            yield batch.select(["a", "b"]).filter(pa.array(shared))
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(shared))
 
     return both.mapInArrow(run, "a long, b long")
 
 
-def links_between_blocks(members: DataFrame, docs: DataFrame, id_col: str, text_col: str, n_words: int,
-                         percent: int) -> DataFrame:
-    """Links (a, b) between different components of one cluster. ``members``: id, cluster, component.
+def links_between_blocks(members: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """The different components (a, b) of one cluster that a link joins. ``members``: id, cluster, component; ``texts``: id, text.
 
     The largest component of a cluster and the rest are cut into blocks by a hash of the id. Every
     block of the rest meets every block of its cluster in a task of its own, so the work is the rest
@@ -145,7 +146,6 @@ def links_between_blocks(members: DataFrame, docs: DataFrame, id_col: str, text_
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
               .select("id", "component", "block", "cluster", F.least("block", "other").alias("lo"),
                       F.greatest("block", "other").alias("hi")))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def compare(table: pa.Table) -> pa.Table:
         ids, component, block, lo = (table[c].to_numpy() for c in ("id", "component", "block", "lo"))
@@ -155,21 +155,47 @@ def links_between_blocks(members: DataFrame, docs: DataFrame, id_col: str, text_
         flat = np.concatenate([sets[i] for i in right])
         order = np.argsort(flat, kind="stable")
         flat, owner = flat[order], np.repeat(right, size[right])[order]
-        a, b = [], []
+        joined = set()
         for i in np.flatnonzero(block == lo):
             begin, end = np.searchsorted(flat, sets[i], "left"), np.searchsorted(flat, sets[i], "right")
             count = end - begin
             at = np.repeat(begin - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
             common = np.bincount(owner[at], minlength=len(ids))
             near = np.flatnonzero((100 * common >= percent * (size + size[i] - common)) & (component != component[i]))
-            near = near[np.unique(component[near], return_index=True)[1]]  # one link joins a component
-            a += [ids[i]] * len(near)
-            b += ids[near].tolist()
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+            joined.update((min(component[i], c), max(component[i], c)) for c in np.unique(component[near]))
+        return pa.table({"a": pa.array([a for a, _ in joined], pa.int64()), "b": pa.array([b for _, b in joined], pa.int64())})
 
     return placed.join(texts, "id").groupBy("cluster", "lo", "hi").applyInArrow(compare, "a long, b long")
 
 
+def between_components(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """``links`` (a, b) with both ends replaced by their components (node, component): one row per pair of components."""
+    return (links.join(labels.toDF("a", "to_a"), "a", "left").join(labels.toDF("b", "to_b"), "b", "left")
+            .select(F.coalesce("to_a", "a").alias("a"), F.coalesce("to_b", "b").alias("b"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct())
+
+
+def pairs_across_clusters(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b, component_a, component_b) of one bucket and different clusters whose signatures look alike.
+
+    ``rows``: key, rep, n_shingles, bits, component, cluster. Similar sets are of similar size, so a bucket is
+    split by size, and sets meet only those of their own step and the next.
+    """
+    step = F.floor(F.log("n_shingles") / F.log(F.lit(100 / percent + 0.01)))
+    rows = rows.withColumn("step", step)
+
+    def side(s: str) -> list[Column]:
+        return [F.col(c).alias(f"{c}_{s}") for c in ("rep", "n_shingles", "bits", "component", "cluster", "step")]
+
+    left = rows.select("key", *side("a"), F.explode(F.array("step", F.col("step") + 1)).alias("step"))
+    near = left.join(rows.select("key", *side("b"), "step"), ["key", "step"])
+    smaller, larger = F.least("n_shingles_a", "n_shingles_b"), F.greatest("n_shingles_a", "n_shingles_b")
+    return (near.where((F.col("cluster_a") < F.col("cluster_b")) | ((F.col("cluster_a") > F.col("cluster_b")) & (F.col("step_a") < F.col("step_b"))))
+            .where(100 * smaller >= percent * larger)
+            .where(estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= _least_estimate(percent / 100))
+            .select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b"), "component_a", "component_b").distinct())
+
+
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n_words: int = 5,
                               percent: int = 80) -> DataFrame:
     """One row per document: id, n_shingles, component_id (smallest id reachable) and kept.
@@ -184,42 +210,39 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     same_set = ["n_shingles", "print_a", "print_b"]
     classes = (signed.where("n_shingles > 0 and id is not null").groupBy(*same_set)
                .agg(F.min("id").alias("rep"), F.first("keys").alias("keys"), F.first("bits").alias("bits")).checkpoint())
-    bits = classes.select("rep", "bits")
     banded = classes.select("rep", F.explode("keys").alias("key"))
     # The centre is the class whose id, mixed with the key, is smallest: another one in each bucket.
     buckets = (banded.groupBy("key").agg(F.min(F.col("rep").bitwiseXOR(F.col("key"))).alias("least"), F.count("*").alias("n"))
                .where("n > 1").select("key", F.col("least").bitwiseXOR(F.col("key")).alias("centre")))
+    shared = banded.join(buckets, "key").select("rep", "key", "centre").checkpoint()
+    # Only classes that share a bucket are looked at again, so most signatures and texts are shuffled once at the most.
+    mates = shared.select("rep").distinct().checkpoint()
+    bits = classes.select("rep", "n_shingles", "bits").join(mates, "rep").checkpoint()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(mates.toDF("id"), "id").checkpoint()
     least = _least_estimate(percent / 100)
 
-    def estimated(pairs: DataFrame) -> DataFrame:
-        with_a = pairs.join(bits.toDF("a", "bits_a"), "a")
-        return (with_a.join(bits.toDF("b", "bits_b"), "b")
-                .select("a", "b", estimated_similarity(F.col("bits_a"), F.col("bits_b")).alias("estimate"))
-                .where(F.col("estimate") >= least))
-
-    stars = estimated(banded.join(buckets, "key").where("rep <> centre")
-                      .select(F.col("rep").alias("a"), F.col("centre").alias("b")).distinct()).checkpoint()
+    pairs = shared.where("rep <> centre").select(F.col("rep").alias("a"), F.col("centre").alias("b")).distinct()
+    stars = (pairs.join(bits.select(F.col("rep").alias("a"), F.col("bits").alias("bits_a")), "a")
+             .join(bits.select(F.col("rep").alias("b"), F.col("bits").alias("bits_b")), "b")
+             .select("a", "b", estimated_similarity(F.col("bits_a"), F.col("bits_b")).alias("estimate"))
+             .where(F.col("estimate") >= least).checkpoint())
     best = stars.groupBy("a").agg(F.max_by("b", "estimate").alias("b"))
-    links = confirmed(best, docs, id_col, text_col, n_words, percent).checkpoint()
-    labels = connected_components(links)
+    labels = connected_components(confirmed(best, texts, n_words, percent))
     # What looks alike is one cluster; inside it, components that are still apart meet in blocks.
-    clusters = connected_components(stars)
-    between = links_between_blocks(
-        clusters.select(F.col("node").alias("id"), F.col("component").alias("cluster")).join(labels.toDF("id", "found"), "id", "left")
-        .select("id", "cluster", F.coalesce("found", "id").alias("component")), docs, id_col, text_col, n_words, percent)
+    clusters = connected_components(between_components(stars, labels))
+    placed = (bits.join(labels.toDF("rep", "found"), "rep", "left").withColumn("component", F.coalesce("found", "rep"))
+              .join(clusters.toDF("component", "cluster"), "component", "left")
+              .select("rep", "n_shingles", "bits", "component", F.coalesce("cluster", "component").alias("cluster")).checkpoint())
+    joined = links_between_blocks(placed.select(F.col("rep").alias("id"), "cluster", "component"), texts, n_words, percent)
     # A bucket's centre may resemble none of two classes that resemble each other.
-    marked = (classes.select("rep", "bits", "keys").join(clusters.toDF("rep", "cluster"), "rep", "left")
-              .select("rep", "bits", F.coalesce("cluster", "rep").alias("cluster"), F.explode("keys").alias("key")))
+    marked = shared.select("rep", "key").join(placed, "rep")
     mixed = marked.groupBy("key").agg(F.min("cluster").alias("lo"), F.max("cluster").alias("hi")).where("lo < hi")
-    open_rows = marked.join(mixed.select("key"), "key").checkpoint()
-    left, right = (open_rows.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("rep", "bits", "cluster"))) for s in "ab")
-    rest = (left.join(right, "key").where("cluster_a < cluster_b")
-            .where(estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= least)
-            .select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b")).distinct().checkpoint())
-    if not rest.isEmpty():
-        between = between.union(confirmed(rest, docs, id_col, text_col, n_words, percent))
-    labels = connected_components(links.union(between))
-    classes = (classes.select(*same_set, "rep").join(labels, classes.rep == labels.node, "left")
+    rest = pairs_across_clusters(marked.join(mixed.select("key"), "key").checkpoint(), percent).checkpoint()
+    joined = joined.union(confirmed(rest, texts, n_words, percent, ("component_a", "component_b")))
+    merged = connected_components(joined)
+    moved = (placed.select("rep", "component").join(merged.toDF("component", "merged"), "component", "left")
+             .select("rep", F.coalesce("merged", "component").alias("component")))
+    classes = (classes.select(*same_set, "rep").join(moved, "rep", "left")
                .select(*same_set, F.coalesce("component", "rep").alias("component_id")))
     return (signed.select("id", *same_set).join(classes, same_set, "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
