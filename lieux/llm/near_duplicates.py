@@ -7,9 +7,10 @@ estimate is corrected for low bits that agree by chance. What the estimate leave
 full sets.
 
 Documents with equal sets are one class from the start, so copies never meet each other. Inside a
-bucket each class is first compared with one centre, not with every other class. Where classes that
-look alike are still apart afterwards, blocks of them are compared inside tasks, which return links
-only; pairs inside a component are never looked at again.
+bucket each class is first compared with one centre, not with every other class. Classes that look
+alike make a cluster, and each is confirmed against the cluster's hub, the centre that most of them
+resemble best. Where classes of a cluster are still apart afterwards, blocks of them are compared
+inside tasks, which return links only; pairs inside a component are never looked at again.
 """
 
 from __future__ import annotations
@@ -110,7 +111,8 @@ def confirmed(pairs: DataFrame, texts: DataFrame, n_words: int, percent: int, fo
 
     ``texts``: id, text.
     """
-    both = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    # Many pairs may share their b, so its text is joined while the pairs are still narrow.
+    both = (pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
             .select(*found, "text_a", "text_b"))
 
     def run(batches):
@@ -175,6 +177,17 @@ def between_components(links: DataFrame, labels: DataFrame) -> DataFrame:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct())
 
 
+def look_alikes(stars: DataFrame) -> DataFrame:
+    """(node, cluster) of all classes in ``stars`` (a, b): what links of look-alikes connect is one cluster.
+
+    Each class first takes its smallest neighbour, so the search runs on one link between such groups, not on all links.
+    """
+    both = stars.select("a", "b").union(stars.select("b", "a"))
+    first = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("component")).checkpoint()
+    rest = connected_components(between_components(stars, first)).toDF("component", "cluster")
+    return first.join(rest, "component", "left").select("node", F.coalesce("cluster", "component").alias("cluster")).checkpoint()
+
+
 def pairs_across_clusters(rows: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b, component_a, component_b) of one bucket and different clusters whose signatures look alike.
 
@@ -226,13 +239,14 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
              .join(bits.select(F.col("rep").alias("b"), F.col("bits").alias("bits_b")), "b")
              .select("a", "b", estimated_similarity(F.col("bits_a"), F.col("bits_b")).alias("estimate"))
              .where(F.col("estimate") >= least).checkpoint())
-    best = stars.groupBy("a").agg(F.max_by("b", "estimate").alias("b"))
-    labels = connected_components(confirmed(best, texts, n_words, percent))
-    # What looks alike is one cluster; inside it, components that are still apart meet in blocks.
-    clusters = connected_components(between_components(stars, labels))
-    placed = (bits.join(labels.toDF("rep", "found"), "rep", "left").withColumn("component", F.coalesce("found", "rep"))
-              .join(clusters.toDF("component", "cluster"), "component", "left")
-              .select("rep", "n_shingles", "bits", "component", F.coalesce("cluster", "component").alias("cluster")).checkpoint())
+    clusters = look_alikes(stars)
+    best = stars.groupBy("a").agg(F.max_by("b", "estimate").alias("node")).groupBy("node").agg(F.count("*").alias("n"))
+    hubs = best.join(clusters, "node").groupBy("cluster").agg(F.max_by("node", F.struct("n", "node")).alias("b"))
+    spokes = clusters.join(hubs, "cluster").where("node <> b").select(F.col("node").alias("a"), "b")
+    linked = confirmed(spokes, texts, n_words, percent)
+    placed = (bits.join(clusters.withColumnRenamed("node", "rep"), "rep", "left").join(linked.toDF("rep", "hub"), "rep", "left")
+              .select("rep", "n_shingles", "bits", F.coalesce("hub", "rep").alias("component"), F.coalesce("cluster", "rep").alias("cluster"))
+              .checkpoint())
     joined = links_between_blocks(placed.select(F.col("rep").alias("id"), "cluster", "component"), texts, n_words, percent)
     # A bucket's centre may resemble none of two classes that resemble each other.
     marked = shared.select("rep", "key").join(placed, "rep")
@@ -241,7 +255,9 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     joined = joined.union(confirmed(rest, texts, n_words, percent, ("component_a", "component_b")))
     merged = connected_components(joined)
     moved = (placed.select("rep", "component").join(merged.toDF("component", "merged"), "component", "left")
-             .select("rep", F.coalesce("merged", "component").alias("component")))
+             .select("rep", F.coalesce("merged", "component").alias("group")))
+    names = moved.groupBy("group").agg(F.min("rep").alias("component"))
+    moved = moved.join(names, "group").select("rep", "component")
     classes = (classes.select(*same_set, "rep").join(moved, "rep", "left")
                .select(*same_set, F.coalesce("component", "rep").alias("component_id")))
     return (signed.select("id", *same_set).join(classes, same_set, "left")
