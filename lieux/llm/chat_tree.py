@@ -114,8 +114,8 @@ def read_back(nodes: DataFrame, paths: DataFrame, conv_col: str = "conv_id") ->
     attended = F.array_join(F.transform("attends", lambda a: F.concat_ws("-", a["start"], a["end"])), ",")
     layout = F.sha2(F.concat_ws(" ", "start", "position", attended), 256)
     parsed = nodes.select("node", "length", layout.alias("layout"), F.struct(
-        unescape(F.regexp_extract(text, r"(?s)^### ((?:[^\\:]|\\.)*): ", 1)).alias("role"),
-        unescape(F.regexp_extract(text, r"(?s)^### (?:[^\\:]|\\.)*: (.*)</turn>\n$", 1)).alias("text"), "trained").alias("turn"))
+        unescape(F.regexp_extract(text, r"(?s)^### ((?:[^\\:]++|\\.)*+): ", 1)).alias("role"),
+        unescape(F.regexp_extract(text, r"(?s)^### (?:[^\\:]++|\\.)*+: (.*)</turn>\n$", 1)).alias("text"), "trained").alias("turn"))
     return (paths.join(parsed, "node").groupBy(conv_col)
             .agg(F.array_sort(F.collect_list(F.struct("depth", "turn", "layout"))).alias("steps"), F.sum("length").alias("formatted_chars"))
             .select(conv_col, F.col("steps.turn").alias("turns"), "formatted_chars", F.col("steps.layout").alias("layout")))

@@ -17,7 +17,7 @@ NEAREST = 32  # pivots that represent a vector
 QUERY_BLOCK = 20_000  # queries sent to the tasks at once
 
 
-def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+def usable(vectors: DataFrame, id_col: str, vector_col: str, length: int | None = None) -> DataFrame:
     """(id, vector) of the vectors that can take part.
 
     Left out are rows without an id, and vectors that are null or zero, hold null or non-finite
@@ -27,6 +27,8 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector")).where(
         F.col("id").isNotNull() & v.isNotNull() & F.exists(v, lambda x: x != 0)
         & ~F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
+    if length is not None:
+        return rows.where(F.size("vector") == length)
     sizes = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").head(1)
     return rows.where(F.size("vector") == (sizes[0]["n"] if sizes else 0))
 
@@ -66,8 +68,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
     a shard of the index; of each shard the ``share`` with the nearest pivot orders, ``least`` vectors at
     the least, is ranked by true distance. Pivots are vectors drawn by a hash of their components.
     """
-    rows, asked = usable(vectors, id_col, vector_col), usable(queries, id_col, vector_col)
+    rows = usable(vectors, id_col, vector_col)
     drawn = [r["vector"] for r in rows.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(PIVOTS).collect()]
+    asked = usable(queries, id_col, vector_col, len(drawn[0]) if drawn else 0)
     found = None
     n_blocks = 1 + asked.count() // QUERY_BLOCK
     for block in range(n_blocks):

@@ -56,6 +56,17 @@ def test_near_duplicates_equal_all_pairs(spark):
         i: (len(s), root[i], root[i] == i) for i, s in enumerate(sets)}
 
 
+PAIR_ROWS = "key long, rep long, n_shingles long, bits array<long>, component long, cluster long"
+
+
+def test_buckets_split_by_size_lose_no_pair(spark):
+    sizes = [1, 2, 4, 5, 8, 10, 64, 79, 80, 100, 101, 125, 126, 1000, 1250, 1251]
+    rows = [(k, i, n, [7] * 4, i, i // 2) for k in (1, 2) for i, n in enumerate(sizes)]
+    got = near_duplicates.pairs_across_clusters(spark.createDataFrame(rows, PAIR_ROWS), 80).collect()
+    want = {(i, j) for i, x in enumerate(sizes) for j, y in enumerate(sizes[:i]) if i // 2 != j // 2 and 100 * min(x, y) >= 80 * max(x, y)}
+    assert sorted((max(r["a"], r["b"]), min(r["a"], r["b"])) for r in got) == sorted(want)
+
+
 @pytest.mark.parametrize("block_chars", [20_000_000, 300])
 def test_contamination_equals_brute_force(spark, monkeypatch, block_chars):
     monkeypatch.setattr(decontamination, "BLOCK_CHARS", block_chars)
@@ -240,6 +251,13 @@ def test_chat_tree_reads_back_and_shares_beginnings(spark):
     assert all(sum(s["end"] - s["start"] for s in n["attends"]) == n["position"] for n in stream)
 
 
+def test_long_roles_are_read_back(spark):
+    role = "long: role\\ " * 2000  # made up
+    rows = spark.createDataFrame([(1, 0, role, "hi")], "conv_id long, turn long, role string, text string")
+    back = chat_tree.read_back(*chat_tree.prefix_tree(rows)).first()
+    assert (back["turns"][0]["role"], back["turns"][0]["text"]) == (role, "hi")
+
+
 def test_chat_layout_equals_a_walk_of_the_tree(spark):
     rnd = random.Random(8)
     chats = {c: [(("user", "assistant")[i % 2], rnd.choice(["a", "bb"])) for i in range(rnd.randint(1, 7))] for c in range(40)}
@@ -278,6 +296,13 @@ def test_neighbours_reach_the_true_ones(spark):
     assert set(found) == {*range(0, 3000, 100), 9} and found[9][1] == 5 and hits >= 0.9 * 10 * len(found)
 
 
+def test_queries_of_another_length_find_nothing(spark):
+    table = [(i, [float(i), 1.0]) for i in range(20)] + [(100, [1.0, 2.0, 3.0])]
+    rows = spark.createDataFrame(table, "vec_id long, embedding array<float>")
+    assert neighbours.nearest(rows, rows.where("vec_id = 100")).count() == 0
+    assert {r["vec_id"] for r in neighbours.nearest(rows, rows.where("vec_id in (0, 100)"), k=2).collect()} == {1, 2}
+
+
 def test_languages_and_toxicity_on_held_out_texts(spark):
     rnd = random.Random(4)
     speech = {"aa": ["ba", "lo", "mi", "ra"], "bb": ["sch", "ung", "ein", "er"]}
