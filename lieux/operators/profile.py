@@ -24,13 +24,15 @@ def column_profile(df: DataFrame) -> DataFrame:
     return out.select("column", "data_type", "non_null", "pct", status.alias("status"))
 
 
-def exact_quantiles(values: DataFrame, col: str, probs: list[float], key: str = "metric") -> DataFrame:
+def exact_quantiles(values: DataFrame, col: str, probs: list[float], key: str = "metric", weight: str | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics, per ``key`` group.
 
+    With ``weight``, a row stands for as many equal ones as that column says.
+
     Rows are first folded into (value, count) pairs; their ranks are running totals
     of the counts.
     """
-    v = values.where(F.col(col).isNotNull()).groupBy(key, col).agg(F.count(F.lit(1)).alias("_n"))
+    v = values.where(F.col(col).isNotNull()).groupBy(key, col).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_n"))
     cum = running_totals(v, key, col, ["_n"]).withColumnRenamed("upto__n", "_hi").withColumn("_lo", F.col("_hi") - F.col("_n"))
     total = cum.groupBy(key).agg(F.max("_hi").alias("_total"))
     cum = cum.join(total, key)

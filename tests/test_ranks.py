@@ -41,3 +41,15 @@ def test_quantiles_drift_and_summary(spark):
     scored = spark.createDataFrame([(0.0, 10), (10.0, 10), (50.0, 7)], "predicted double, freshness_score int")
     assert {tuple(r) for r in ml.prediction_summary(scored).collect()} == {("all", 3, 0.0, 5.0, 10.0, 30.0, 50.0), ("current", 2, 0.0, 2.5, 5.0, 7.5, 10.0)}
     assert {tuple(r) for r in ml.prediction_summary(scored.where(F.lit(False))).collect()} == {(s, 0, None, None, None, None, None) for s in ("all", "current")}
+
+
+def test_summary_scores_every_row_once(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    def predict(x):
+        scored.add(1)
+        return float(x % 7)
+
+    rows = spark.range(100).select(F.udf(predict, "double")("id").alias("predicted"), F.lit(10).alias("freshness_score"))
+    assert {r["n"] for r in ml.prediction_summary(rows).collect()} == {100}
+    assert scored.value == 100
