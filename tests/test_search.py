@@ -2,7 +2,9 @@
 
 import random
 
-from lieux.operators.catalog import contains_top_k
+from pyspark.sql import functions as F
+
+from lieux.operators.catalog import _docs_by_gram, contains_top_k
 
 
 def test_contains_top_k_brute_force(spark):
@@ -30,3 +32,10 @@ def test_contains_top_k_brute_force(spark):
         if hits:
             want[(g, n.lower())] = hits[:4]
     assert {k: sorted(v) for k, v in got.items()} == want
+
+
+def test_only_grams_that_a_needle_uses_become_rows(spark):
+    docs = spark.createDataFrame([("t0", "p0", "vieux château"), ("t0", "p1", "lac"), ("t1", "p2", "château")], "g string, k string, text string")
+    wanted = spark.createDataFrame([("t0", "châ"), ("t0", "lac"), ("t0", "zzz"), ("t2", "eau")], "g string, _g string")
+    got = _docs_by_gram(docs, F.col("text"), wanted, "g", "k", 3)
+    assert sorted(map(tuple, got.collect())) == [("t0", "p0", "châ"), ("t0", "p1", "lac")]
